@@ -97,17 +97,19 @@ def preview(mart: DataFrame, n: int = 10) -> DataFrame:
 
 def run_monthly_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold monthly sales over the merged transactions."""
-    return monthly_sales_summary(current_transactions(spark, tables_dir))
+    cols = ["ym", "card_number", "unit_price", "quantity"]
+    return monthly_sales_summary(current_transactions(spark, tables_dir, cols))
 
 
 def run_monthly_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold monthly active members over the merged summaries."""
-    return monthly_active_members(current_summaries(spark, tables_dir))
+    return monthly_active_members(current_summaries(spark, tables_dir, ["ym", "member_id", "has_purchased"]))
 
 
 def run_member_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold per-member day counts: merged summaries joined to the latest member dump."""
-    return member_purchase_summary(current_summaries(spark, tables_dir), current_members(spark, tables_dir))
+    summaries = current_summaries(spark, tables_dir, ["member_id", "has_purchased", "has_returned"])
+    return member_purchase_summary(summaries, current_members(spark, tables_dir))
 
 
 def run_native_gold_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:

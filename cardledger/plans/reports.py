@@ -259,7 +259,8 @@ def previous_business_date_report(feeds: list[DataFrame]) -> DataFrame:
 
 def run_card_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per card and Tokyo month over the merged transactions."""
-    return card_monthly_spend(current_transactions(spark, tables_dir))
+    tx = current_transactions(spark, tables_dir, ["card_number", "ym", "transaction_id", "unit_price", "quantity"])
+    return card_monthly_spend(tx)
 
 
 def run_member_spend_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,37 +270,43 @@ def run_member_spend_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_cardless_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly share of sales made without a card."""
-    return cardless_sales_share(current_transactions(spark, tables_dir))
+    tx = current_transactions(spark, tables_dir, ["ym", "card_number", "unit_price", "quantity"])
+    return cardless_sales_share(tx)
 
 
 def run_monthly_sales_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly buyers, lines and sales per store."""
-    return monthly_sales_by_store(current_transactions(spark, tables_dir))
+    tx = current_transactions(spark, tables_dir, ["ym", "store_code", "card_number", "unit_price", "quantity"])
+    return monthly_sales_by_store(tx)
 
 
 def run_monthly_sales_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly lines, items and sales per department."""
-    return monthly_sales_by_department(current_transactions(spark, tables_dir))
+    tx = current_transactions(spark, tables_dir, ["ym", "department_code", "unit_price", "quantity"])
+    return monthly_sales_by_department(tx)
 
 
 def run_daily_sales_tokyo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily receipts, lines and sales by Tokyo day."""
-    return daily_sales_tokyo(current_transactions(spark, tables_dir))
+    tx = current_transactions(spark, tables_dir, ["ymd", "transaction_id", "unit_price", "quantity"])
+    return daily_sales_tokyo(tx)
 
 
 def run_receipt_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-receipt totals."""
-    return receipt_totals(current_transactions(spark, tables_dir))
+    tx = current_transactions(spark, tables_dir, ["transaction_id", "unit_price", "quantity", "amount_include_tax"])
+    return receipt_totals(tx)
 
 
 def run_top_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five best-selling products per month."""
-    return top_products_by_month(current_transactions(spark, tables_dir))
+    tx = current_transactions(spark, tables_dir, ["ym", "jan_code", "unit_price", "quantity"])
+    return top_products_by_month(tx)
 
 
 def run_summary_month_shift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summaries whose counting month differs from their business day's month."""
-    return summary_month_shift_report(current_summaries(spark, tables_dir))
+    return summary_month_shift_report(current_summaries(spark, tables_dir, ["summary_date", "ym"]))
 
 
 def run_path_divergence_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

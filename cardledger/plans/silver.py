@@ -15,9 +15,16 @@ from cardledger.operators.versions import latest_load_wins, newer_wins
 from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, TRANSACTIONS, Collection, staged
 
 
-def _newer(spark: SparkSession, tables_dir: str, spec: Collection) -> DataFrame:
+def _payload(spec: Collection, columns: list[str] | None) -> list[str]:
+    if columns is None:
+        return spec.columns
+    keep = set(columns) | {spec.key, spec.version}
+    return [c for c in spec.columns if c in keep]
+
+
+def _newer(spark: SparkSession, tables_dir: str, spec: Collection, columns: list[str] | None = None) -> DataFrame:
     rows = staged(spark, tables_dir, spec.name, keep_lineage=True)
-    return newer_wins(rows, spec.key, spec.version, spec.columns)
+    return newer_wins(rows, spec.key, spec.version, _payload(spec, columns))
 
 
 def _latest(spark: SparkSession, tables_dir: str, spec: Collection) -> DataFrame:
@@ -25,14 +32,19 @@ def _latest(spark: SparkSession, tables_dir: str, spec: Collection) -> DataFrame
     return latest_load_wins(rows, spec.key, spec.version, spec.columns)
 
 
-def current_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Receipt lines after every valid load was merged, a strictly newer version winning."""
-    return _newer(spark, tables_dir, TRANSACTIONS)
+def current_transactions(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Receipt lines after every valid load was merged, a strictly newer version winning.
+
+    ``columns`` narrows the carried row to what the caller reads (plus key and
+    version): Catalyst cannot prune fields inside the aggregated row struct,
+    so a mart that needs four columns should not shuffle twenty-nine.
+    """
+    return _newer(spark, tables_dir, TRANSACTIONS, columns)
 
 
-def current_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_summaries(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Member-day summaries after every valid load was merged, a strictly newer version winning."""
-    return _newer(spark, tables_dir, DAILY_MEMBER_SUMMARY)
+    return _newer(spark, tables_dir, DAILY_MEMBER_SUMMARY, columns)
 
 
 def model_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
