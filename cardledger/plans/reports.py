@@ -349,3 +349,52 @@ def run_previous_business_date(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 __all__ = [n for n in dir() if n.startswith("run_")] + ["SPECS"]
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the sales reports over the raw feed tables.
+# ---------------------------------------------------------------------------
+def _report_sql():
+    from cardledger.plans.silver import CURRENT_SUMMARIES_SQL, CURRENT_TRANSACTIONS_SQL, MODEL_TRANSACTIONS_SQL
+    from cardledger.plans.staging import TYPED_TRANSACTIONS_SQL
+    tx = CURRENT_TRANSACTIONS_SQL
+    sales = "CAST(sum(unit_price * quantity) AS BIGINT)"
+    return {
+        "card_monthly_spend": f"""SELECT card_number, ym, count(DISTINCT transaction_id) AS receipt_count,
+  count(*) AS line_count, {sales} AS sales FROM {tx} c
+WHERE card_number IS NOT NULL AND ym IS NOT NULL GROUP BY card_number, ym""",
+        "monthly_sales_by_store": f"""SELECT ym, store_code, count(DISTINCT card_number) AS buyer_count,
+  count(*) AS line_count, {sales} AS sales FROM {tx} c GROUP BY ym, store_code""",
+        "monthly_sales_by_department": f"""SELECT ym, department_code, count(*) AS line_count,
+  CAST(sum(quantity) AS BIGINT) AS item_count, {sales} AS sales FROM {tx} c GROUP BY ym, department_code""",
+        "daily_sales_tokyo": f"""SELECT ymd, count(DISTINCT transaction_id) AS receipt_count, count(*) AS line_count,
+  {sales} AS sales FROM {tx} c GROUP BY ymd""",
+        "receipt_totals": f"""SELECT transaction_id, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS item_count,
+  {sales} AS sales, CAST(sum(amount_include_tax) AS BIGINT) AS amount_include_tax
+FROM {tx} c WHERE transaction_id IS NOT NULL GROUP BY transaction_id""",
+        "cardless_sales_share": f"""SELECT ym, cardless_lines, cardless_sales, total_sales,
+  CASE WHEN total_sales <> 0 THEN cardless_sales / total_sales END AS share FROM (
+  SELECT ym, count(*) FILTER (WHERE card_number IS NULL) AS cardless_lines,
+    CAST(coalesce(sum(unit_price * quantity) FILTER (WHERE card_number IS NULL), 0) AS BIGINT) AS cardless_sales,
+    CAST(coalesce(sum(unit_price * quantity), 0) AS BIGINT) AS total_sales
+  FROM {tx} c GROUP BY ym) s""",
+        "summary_month_shift_report": f"""SELECT summary_ym, ym, count(*) AS rows FROM (
+  SELECT strftime(timezone('UTC', summary_date) + INTERVAL 9 HOUR, '%Y%m') AS summary_ym, ym
+  FROM {CURRENT_SUMMARIES_SQL} c) s
+WHERE summary_ym IS NOT NULL AND ym IS NOT NULL AND summary_ym <> ym GROUP BY summary_ym, ym""",
+        "latest_per_key": f"SELECT _id_str, loaded_at, updated_at, quantity, ym FROM {MODEL_TRANSACTIONS_SQL} m",
+        "streaming_load_month_counts": f"""SELECT load_date, ym, count(*) AS lines
+FROM {TYPED_TRANSACTIONS_SQL} t GROUP BY load_date, ym""",
+    }
+
+
+REPORT_SQL = _report_sql()
+CARD_MONTHLY_SPEND_SQL = REPORT_SQL["card_monthly_spend"]
+MONTHLY_SALES_BY_STORE_SQL = REPORT_SQL["monthly_sales_by_store"]
+MONTHLY_SALES_BY_DEPARTMENT_SQL = REPORT_SQL["monthly_sales_by_department"]
+DAILY_SALES_TOKYO_SQL = REPORT_SQL["daily_sales_tokyo"]
+RECEIPT_TOTALS_SQL = REPORT_SQL["receipt_totals"]
+CARDLESS_SALES_SHARE_SQL = REPORT_SQL["cardless_sales_share"]
+SUMMARY_MONTH_SHIFT_REPORT_SQL = REPORT_SQL["summary_month_shift_report"]
+LATEST_PER_KEY_SQL = REPORT_SQL["latest_per_key"]
+STREAMING_LOAD_MONTH_COUNTS_SQL = REPORT_SQL["streaming_load_month_counts"]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardledger.plans import marts, silver, staging
+from cardledger.plans import marts, reports, silver, staging
 from tests.helpers import bag, duck, spark_rows_utc
 
 CASES = [
@@ -17,6 +17,15 @@ CASES = [
     ("monthly_active_members", marts.run_monthly_active_members, marts.MONTHLY_ACTIVE_MEMBERS_SQL),
     ("member_purchase_summary", marts.run_member_purchase_summary, marts.MEMBER_PURCHASE_SUMMARY_SQL),
     ("mart_preview", marts.run_mart_preview, marts.MART_PREVIEW_SQL),
+    ("card_monthly_spend", reports.run_card_monthly_spend, reports.CARD_MONTHLY_SPEND_SQL),
+    ("monthly_sales_by_store", reports.run_monthly_sales_by_store, reports.MONTHLY_SALES_BY_STORE_SQL),
+    ("monthly_sales_by_department", reports.run_monthly_sales_by_department,
+     reports.MONTHLY_SALES_BY_DEPARTMENT_SQL),
+    ("daily_sales_tokyo", reports.run_daily_sales_tokyo, reports.DAILY_SALES_TOKYO_SQL),
+    ("receipt_totals", reports.run_receipt_totals, reports.RECEIPT_TOTALS_SQL),
+    ("cardless_sales_share", reports.run_cardless_sales_share, reports.CARDLESS_SALES_SHARE_SQL),
+    ("summary_month_shift_report", reports.run_summary_month_shift_report, reports.SUMMARY_MONTH_SHIFT_REPORT_SQL),
+    ("latest_per_key", reports.run_latest_per_key, reports.LATEST_PER_KEY_SQL),
 ]
 
 
