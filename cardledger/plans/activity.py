@@ -39,7 +39,7 @@ def member_labels(members_typed: DataFrame) -> DataFrame:
 def member_features(members: DataFrame, summaries: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per-member features; ``is_active`` is never used as an input.
 
-    The reference instant is the dump's business date, so the features do not
+    The anchor date is the dump's business date, so the features do not
     depend on when the job runs.
     """
     ref = members.agg(F.max("load_date").alias("ref"))
