@@ -38,7 +38,7 @@ def _cuts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes text columns; ``slots`` bounds the number of remembered pieces."""
 
-    def __init__(self, path: str, slots: int = 1 << 20):
+    def __init__(self, path: str, slots: int = 1 << 19):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

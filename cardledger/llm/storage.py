@@ -38,7 +38,7 @@ def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path)
 
 
-def python_tasks(spark: SparkSession, rows: int = 2000, size: str = "16m") -> None:
+def python_tasks(spark: SparkSession, rows: int = 2000, size: str = "8m") -> None:
     """Prepare a session for Python tasks over texts.
 
     Bounds what a task holds at once, whatever the length of the texts, and lets workers
@@ -46,6 +46,7 @@ def python_tasks(spark: SparkSession, rows: int = 2000, size: str = "16m") -> No
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+    spark.sparkContext.environment["ARROW_DEFAULT_MEMORY_POOL"] = "system"  # gives freed memory back at once
     root = str(Path(__file__).resolve().parents[2])
     paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
     if root not in paths:

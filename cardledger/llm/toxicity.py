@@ -69,10 +69,10 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", id_colu
             for part in slices(batch, "text"):
                 row, found = features(part.column("text"))
                 pairs = np.unique(row << (BITS + 1) | found)
-                sets = np.split(pairs & ((2 << BITS) - 1), np.searchsorted(pairs >> (BITS + 1), np.arange(1, part.num_rows)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("label"), pa.array([s.tolist() for s in sets], pa.list_(pa.int32()))],
-                    ["id", "label", "at"])
+                ends = np.searchsorted(pairs >> (BITS + 1), np.arange(part.num_rows + 1)).astype(np.int32)
+                sets = pa.ListArray.from_arrays(pa.array(ends), pa.array((pairs & ((2 << BITS) - 1)).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("label"), sets],
+                                                 ["id", "label", "at"])
 
     def learn(sets: pd.DataFrame) -> pd.DataFrame:
         model, bias = Ftrl(**rates), np.array([1 << BITS])
