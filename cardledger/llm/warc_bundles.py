@@ -81,7 +81,7 @@ def read_frame(path: str, position: int, size: int) -> bytes:
     """Decompress one frame."""
     fs, local = file_system(path)
     with fs.open_input_file(local) as f:
-        return zstandard.ZstdDecompressor().decompressobj().decompress(f.read_at(size, position))
+        return zstandard.ZstdDecompressor().decompress(f.read_at(size, position))
 
 
 def revisits(pages: DataFrame, folder: str, min_bytes: int) -> DataFrame:
@@ -121,7 +121,7 @@ def write_bundles(pages: DataFrame, folder: str, min_bytes: int = 1000, frame_by
             for page, url, html, other in zip(*(batch.column(c) for c in ("page_id", "url", "html", "refers_to"))):
                 if out is None:
                     fs.create_dir(local.rpartition("/")[0], recursive=True)
-                    out = fs.open_output_stream(local)
+                    out = fs.open_output_stream(local, compression=None)  # frames are compressed here
                 r = record(page.as_py(), url.as_py(), html.as_buffer().to_pybytes() if html.is_valid else b"", other.as_py(), date)
                 done.append((page.as_py(), size))
                 held.append(r)
