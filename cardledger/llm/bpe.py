@@ -22,7 +22,7 @@ _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 
 
-def _cuts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def piece_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Offsets at which a piece starts, every row's first byte included."""
     start = np.zeros(len(data), bool)
     before, here = data[:-1], data[1:]
@@ -76,7 +76,7 @@ class Encoder:
                     np.fromiter(map(len, found), np.int64, len(found)))
         if self.used > 8 * len(self.key):
             self._forget()
-        cut = _cuts(data, rows)
+        cut = piece_starts(data, rows)
         h = piece_hashes(data, cut)
         slot = (h & self.mask).astype(np.int64)
         start, length = self.start[slot], self.length[slot]
