@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.bpe import token_count
-from cardledger.llm.storage import python_tasks
+from cardledger.llm.storage import python_tasks, stored
 
 START, END = "<|im_start|>", "<|im_end|>"
 MARK_TOKENS = 8  # what the marks and the role of a turn cost at most
@@ -108,16 +108,17 @@ def placed(turns: DataFrame, tokenizer: str) -> DataFrame:
             .select("conv_id", "role", "text", "n", (F.col("before") + F.col("within")).alias("start")))
 
 
-def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tokenizer: str | None = None) -> DataFrame:
+def chat_windows(turns: DataFrame, folder: str, budget: int = 2048, history: int = 512, tokenizer: str | None = None) -> DataFrame:
     """Format ``turns`` (``conv_id, turn, role, text``) as windows of at most ``budget`` tokens.
 
+    ``folder`` (shared storage) takes the turns with their places, which several steps read.
     A window has its conversation, the tokens before it (``start``), its ``text``, how many leading
     turns it repeats and the character ranges that count for the loss.
     """
     python_tasks(turns.sparkSession)
     stretch = 16 * budget
-    rows = placed(turns, tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json").withColumn(
-        "stretch", F.floor(F.col("start") / stretch))
+    tokenizer = tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    rows = stored(placed(turns, tokenizer), f"{folder}/turns").withColumn("stretch", F.floor(F.col("start") / stretch))
     own = rows.withColumn("kind", F.lit(OWN))
     last = (F.col("stretch") + 1) * stretch - F.col("start") <= history
     recent = rows.where(last).withColumn("stretch", F.col("stretch") + 1).withColumn("kind", F.lit(HISTORY))
@@ -149,7 +150,8 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     Windows are read in order: ``turns_sha256`` covers role and text of every turn that is not a
     repetition, each followed by a line break, ``loss_sha256`` all text that counts for the loss.
     """
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+                        ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -164,7 +166,8 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
                     chars += len(text)
                     loss.update(text.encode())
                 size += len(w["text"])
-            yield pa.RecordBatch.from_pylist([dict(zip(names, (conv, n, turns.hexdigest(), chars, loss.hexdigest(), size)))])
+            row = (conv, n, turns.hexdigest(), chars, loss.hexdigest(), size)
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row))], schema)
 
     return windows.repartition("conv_id").sortWithinPartitions("conv_id", "start").mapInArrow(
         read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -8,8 +8,8 @@ and compares all 32 bytes, so unknown texts are told from known ones with certai
 dealt into shards of bounded size, one file each in the shared folder, and lookups of a shard are
 spread over several tasks, so a text repeated in a third of all rows is no task's burden.
 
-NULL texts count as empty. A row without an id stays only where no equal text has one. An empty
-history has no shards.
+NULL texts count as empty. Among equally long texts a row without an id comes last. An empty history
+has no entries.
 """
 
 from __future__ import annotations
