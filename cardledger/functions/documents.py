@@ -92,7 +92,7 @@ def extended_date(doc: Column | str, name: str) -> Column:
     return (
         F.when(kind == "STRING", F.to_timestamp(zoned, ISO_INSTANT_PATTERN))
         .when(kind.startswith("OBJECT"), F.timestamp_millis(F.variant_get(inner, "$['$numberLong']", "bigint")))
-        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL"),
+        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"),
               F.timestamp_millis(F.variant_get(inner, "$", "decimal(38,0)").cast("bigint")))
     )
 
@@ -105,7 +105,7 @@ def extended_date_form(doc: Column | str, name: str) -> Column:
         F.when(kind == "STRING",
                F.when(text.endswith("Z"), F.lit(FORM_ISO_UTC)).otherwise(F.lit(FORM_ISO_OFFSET)))
         .when(kind.startswith("OBJECT"), F.lit(FORM_NUMBER_LONG))
-        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL"),
+        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"),
               F.lit(FORM_EPOCH_MS))
         .otherwise(F.lit(FORM_ABSENT))
     )

@@ -42,7 +42,7 @@ def incremental_model(spark: SparkSession, bronze: DataFrame, spec, table_path:
     schema = silver_schema(spark, spec)
     stored = read_partitioned(spark, table_path, schema)
     mark = None if full_refresh else stored.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-    rows = bronze if mark is None else bronze.where(F.unix_micros("loaded_at") > F.lit(mark))
+    rows = bronze if mark is None else bronze.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
     if full_refresh:
         rebuilt = latest_load_wins(stage(rows, spec, keep_lineage=True), spec.key, spec.version, spec.columns)
         rebuilt.write.mode("overwrite").partitionBy("ym").parquet(table_path)
@@ -75,15 +75,10 @@ def snapshot_members(spark: SparkSession, history_root: str, dump: DataFrame) ->
 
 
 def _latest_history(spark: SparkSession, history_root: str) -> str | None:
-    try:
-        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                   .option("pathGlobFilter", "*.parquet").load(f"{history_root}/versions").select("path"))
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
-    latest = listing.select(F.regexp_extract("path", r"^(.*/v-[^/]+)/", 1).alias("v")).agg(F.max("v")).first()[0]
-    return latest or None
+    """The newest history version whose write was completed."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{history_root}/versions/v-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
 
 
 def run_member_snapshot(spark: SparkSession, tables_dir: str, history_root: str | None = None) -> DataFrame:
@@ -100,8 +95,11 @@ def run_member_snapshot(spark: SparkSession, tables_dir: str, history_root: str
 
 
 def run_build(spark: SparkSession, tables_dir: str, state: PipelineState | None = None,
-              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Build staging, tests, snapshot and marts; report ``node, kind, status, detail`` per node."""
+              as_of: dt.datetime = DEFAULT_AS_OF, full_refresh: bool = False) -> DataFrame:
+    """Build staging, tests, snapshot and marts; report ``node, kind, status, detail`` per node.
+
+    ``full_refresh`` rebuilds the incremental tables from all of bronze.
+    """
     state = state or PipelineState(new_work_dir(spark, "model_build"))
     report: list[tuple[str, str, str, int]] = []
     members_feed = read_feed(spark, tables_dir, "members")
@@ -109,7 +107,7 @@ def run_build(spark: SparkSession, tables_dir: str, state: PipelineState | None
     report.append(("members", "model", "success", tables["members"].count()))
     for spec in (TRANSACTIONS, DAILY_MEMBER_SUMMARY):
         bronze = bronze_lines(read_feed(spark, tables_dir, spec.name))
-        t = incremental_model(spark, bronze, spec, state.silver(spec.name), state.staging)
+        t = incremental_model(spark, bronze, spec, state.silver(spec.name), state.staging, full_refresh)
         tables[spec.name] = t
         report.append((spec.name, "model", "success", t.count()))
     tests = declared_tests()

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardledger.functions.periods import BUSINESS_UTC_OFFSET_HOURS
 from cardledger.jobs.ingest import LOAD_TYPES, load_collection, read_bronze_table
 from cardledger.operators.upsert import read_partitioned
 from cardledger.plans.marts import labelled, member_purchase_summary, monthly_active_members, monthly_sales_summary
@@ -70,11 +71,17 @@ class PipelineState:
         return self.p("checkpoints", name)
 
 
-def load_day(spark: SparkSession, landing_root: str, state: PipelineState, load_date: dt.date,
-             loaded_at: dt.datetime | None = None, collections: tuple[str, ...] = tuple(LOAD_TYPES)) -> dict:
-    """Load members (full), then transactions and summaries (append) for one business date."""
+def load_day(spark: SparkSession, landing_root: str, state: PipelineState, load_date: dt.date | None = None,
+             loaded_at: dt.datetime | None = None, collections: tuple[str, ...] = tuple(LOAD_TYPES), again: bool = False) -> dict:
+    """Load members (full), then transactions and summaries (append) for one business date.
+
+    Without a date this is the day before the load's local date, as a nightly run wants it.
+    """
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
+    local = loaded_at.astimezone(dt.timezone(dt.timedelta(hours=BUSINESS_UTC_OFFSET_HOURS)))
+    load_date = load_date or local.date() - dt.timedelta(days=1)
     return {c: load_collection(spark, landing_root, c, load_date, state.bronze, state.load_log, state.quarantine,
-                               loaded_at) for c in collections}
+                               loaded_at, again) for c in collections}
 
 
 def silver_schema(spark: SparkSession, spec) -> object:

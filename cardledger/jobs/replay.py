@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.jobs.build import incremental_model
 from cardledger.jobs.daily import PipelineState, read_gold, silver_schema
-from cardledger.operators.upsert import LATEST_WINS, merge_into, read_partitioned
+from cardledger.operators.upsert import read_partitioned
 from cardledger.plans.marts import monthly_active_members, monthly_sales_summary
-from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, TRANSACTIONS, Collection, stage
+from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, TRANSACTIONS, Collection
 from cardledger.session import new_work_dir
 from cardledger.sources.feeds import attempt_summary, read_feed
 from cardledger.streaming.merge import BRONZE_SCHEMA, load_month_counts, refresh_gold_months, run_merge_stream
@@ -60,7 +61,7 @@ def feed_attempts(spark: SparkSession, tables_dir: str, collection: str) -> list
 def attempt_lines(spark: SparkSession, tables_dir: str, a: Attempt) -> DataFrame:
     """The recorded lines of one attempt."""
     return read_feed(spark, tables_dir, a.collection).where(
-        (F.col("source_file") == a.source_file) & (F.unix_micros("loaded_at") == F.lit(a.loaded_at_micros)))
+        (F.col("source_file") == a.source_file) & (F.col("loaded_at") == F.timestamp_micros(F.lit(a.loaded_at_micros))))
 
 
 def append_attempt(spark: SparkSession, tables_dir: str, a: Attempt, bronze_path: str) -> None:
@@ -81,9 +82,17 @@ def run_dates(first: dt.date = FIRST_RUN_DATE, last: dt.date = LAST_RUN_DATE) ->
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+def loaded_dates(attempts: list[Attempt]) -> list[dt.date]:
+    """Every UTC date on which something was loaded."""
+    return sorted({a.loaded_at.date() for a in attempts})
+
+
 def replay_merge(spark: SparkSession, tables_dir: str, spec: Collection, state: PipelineState,
-                 with_gold: str | None = None, after_day=None) -> None:
-    """Append each day's attempts to bronze in load order, then run the merge stream."""
+                 with_gold: str | None = None, after_day=None, days: list[dt.date] | None = None) -> None:
+    """Append each day's attempts to bronze in load order, then run the merge stream.
+
+    ``days`` defaults to every date with a load.
+    """
     attempts = feed_attempts(spark, tables_dir, spec.name)
     bronze = f"{state.bronze}/{spec.name}"
     done = 0
@@ -92,7 +101,7 @@ def replay_merge(spark: SparkSession, tables_dir: str, spec: Collection, state:
     if with_gold is not None:
         mart = monthly_sales_summary if with_gold == "monthly_sales" else monthly_active_members
         refresh = refresh_gold_months(state.gold(with_gold), state.silver(spec.name), schema, mart, state.staging)
-    for day in run_dates():
+    for day in days or loaded_dates(attempts):
         todo = [a for a in attempts[done:] if a.loaded_at_micros < run_cutoff(day)]
         for a in todo:
             append_attempt(spark, tables_dir, a, bronze)
@@ -145,7 +154,7 @@ def run_replay_all_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
         gold = read_gold(spark, state, "monthly_sales")
         gold.select(F.lit(day).cast("date").alias("run_date"), *gold.columns).write.mode("append").parquet(history)
 
-    replay_merge(spark, tables_dir, TRANSACTIONS, state, with_gold="monthly_sales", after_day=snapshot)
+    replay_merge(spark, tables_dir, TRANSACTIONS, state, with_gold="monthly_sales", after_day=snapshot, days=run_dates())
     return spark.read.parquet(history)
 
 
@@ -156,7 +165,7 @@ def run_streaming_load_month_counts(spark: SparkSession, tables_dir: str) -> Dat
     bronze = f"{state.bronze}/transactions"
     out = state.p("load_month_counts")
     done = 0
-    for day in run_dates():
+    for day in loaded_dates(attempts):
         todo = [a for a in attempts[done:] if a.loaded_at_micros < run_cutoff(day)]
         for a in todo:
             append_attempt(spark, tables_dir, a, bronze)
@@ -166,34 +175,21 @@ def run_streaming_load_month_counts(spark: SparkSession, tables_dir: str) -> Dat
     return spark.read.parquet(out)
 
 
-def incremental_model(spark: SparkSession, tables_dir: str, spec: Collection, state: PipelineState) -> DataFrame:
-    """The model-path incremental table after one run per recorded valid attempt.
-
-    Each run reads only bronze lines loaded after the stored high-water mark
-    (the table's greatest ``loaded_at``; everything on the first run) and
-    upserts them, the latest load winning.
-    """
-    attempts = [a for a in feed_attempts(spark, tables_dir, spec.name) if a.valid]
-    bronze = f"{state.bronze}/{spec.name}"
-    table = state.silver(spec.name)
-    schema = silver_schema(spark, spec)
-    for a in attempts:
-        append_attempt(spark, tables_dir, a, bronze)
-        stored = read_partitioned(spark, table, schema)
-        mark = stored.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-        rows = spark.read.schema(BRONZE_SCHEMA).parquet(bronze)
-        if mark is not None:
-            rows = rows.where(F.unix_micros("loaded_at") > F.lit(mark))
-        merge_into(spark, table, state.staging, stage(rows, spec, keep_lineage=True), spec.key, spec.version,
-                   spec.columns, LATEST_WINS)
-    return read_partitioned(spark, table, schema).select(*spec.columns)
+def replay_incremental(spark: SparkSession, tables_dir: str, spec: Collection, state: PipelineState) -> DataFrame:
+    """The model-path incremental table after one run per recorded valid attempt."""
+    bronze, table = f"{state.bronze}/{spec.name}", state.silver(spec.name)
+    for a in feed_attempts(spark, tables_dir, spec.name):
+        if a.valid:
+            append_attempt(spark, tables_dir, a, bronze)
+            incremental_model(spark, spark.read.schema(BRONZE_SCHEMA).parquet(bronze), spec, table, state.staging)
+    return _silver(spark, state, spec)
 
 
 def run_incremental_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-path transactions maintained incrementally by a load-time high-water mark."""
-    return incremental_model(spark, tables_dir, TRANSACTIONS, PipelineState(new_work_dir(spark, "incr_tx")))
+    return replay_incremental(spark, tables_dir, TRANSACTIONS, PipelineState(new_work_dir(spark, "incr_tx")))
 
 
 def run_incremental_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-path daily summaries maintained incrementally by a load-time high-water mark."""
-    return incremental_model(spark, tables_dir, DAILY_MEMBER_SUMMARY, PipelineState(new_work_dir(spark, "incr_dms")))
+    return replay_incremental(spark, tables_dir, DAILY_MEMBER_SUMMARY, PipelineState(new_work_dir(spark, "incr_dms")))

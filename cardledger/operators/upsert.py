@@ -16,12 +16,13 @@ emptied with a static ``INSERT OVERWRITE ... PARTITION``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardledger.operators.versions import latest_load_wins, newer_wins
+from cardledger.operators.versions import latest_load_wins, newer_candidates
 
 NEWER_WINS = "newer"
 LATEST_WINS = "latest"
@@ -67,44 +68,59 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return _read_table(spark, path, schema)
 
 
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling step has made itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def merge_into(spark: SparkSession, table_path: str, staging_root: str, batch: DataFrame, key: str,
-               version: str, columns: list[str], policy: str = NEWER_WINS) -> list[str | None]:
+               version: str, columns: list[str], policy: str = NEWER_WINS,
+               before_publish: Callable[[list[str | None]], None] | None = None) -> list[str | None]:
     """Merge typed rows (with lineage columns) into a ``ym``-partitioned table.
 
-    ``batch`` may hold several loads; they are reduced to one row per key with
-    the same rule the one-load-at-a-time merge follows, so applying it equals
-    applying its loads in ``loaded_at`` order. Returns the touched months.
+    ``batch`` may hold several loads; applying it equals applying its loads in ``loaded_at`` order.
+    Under "latest wins" a NULL key is a key like any other, as in a full rebuild. Returns the touched
+    months; ``before_publish`` gets them before the table changes.
     """
-    reduced = (newer_wins if policy == NEWER_WINS else latest_load_wins)(batch, key, version, columns)
-    schema = reduced.select(*columns).schema
-    target = read_partitioned(spark, table_path, schema)
-    tk = target.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_tk"), F.col(version).alias("_tu"), F.col("ym").alias("_tym"))
-    paired = reduced.join(tk, reduced[key] == tk["_tk"], "left")
+    staged_path = f"{staging_root}/stage-{uuid.uuid4().hex[:12]}"
     if policy == NEWER_WINS:
-        wins = F.col(key).isNull() | F.col("_tk").isNull() | (
-            F.col("_tu").isNotNull() & F.col(version).isNotNull() & (F.col(version) > F.col("_tu")))
+        candidates = newer_candidates(batch, key, version, columns)
     else:
-        wins = F.lit(True)
-    winners = paired.where(wins)
-    staged_path = f"{staging_root}/stage-{uuid.uuid4().hex[:12]}"
-    winners.select(*columns, F.col("_tk").isNotNull().alias("_replaces"), F.col("_tym").alias("_old_ym")) \
-        .write.mode("overwrite").parquet(staged_path)
-    won = spark.read.parquet(staged_path)
+        row = F.struct(*columns)
+        candidates = latest_load_wins(batch, key, version, columns).select(F.col(key).alias("_key"), row.alias("fresh"),
+                                                                           row.alias("best"))
+    candidates.write.parquet(f"{staged_path}/batch")
+    candidates = spark.read.schema(candidates.schema).parquet(f"{staged_path}/batch")
+    schema = candidates.select("fresh.*").schema
+    target = read_partitioned(spark, table_path, schema)
+    same = F.col("_tk").eqNullSafe(F.col("_key"))
+    tk = target.select(F.col(key).alias("_tk"), F.col(version).alias("_tu"), F.col("ym").alias("_tym"))
+    if policy == NEWER_WINS:
+        tk = tk.where("_tk is not null")
+    # A small batch is sent to the scan of the table's keys, so only matching keys are shuffled.
+    tk = tk.join(candidates.select("_key"), same, "left_semi").withColumn("_replaces", F.lit(True))
+    newer = F.col(f"best.{version}") > F.col("_tu") if policy == NEWER_WINS else F.lit(True)
+    (candidates.join(tk, same, "left").where(F.col("_replaces").isNull() | newer)
+     .select(F.when(F.col("_replaces"), F.col("best")).otherwise(F.col("fresh")).alias("r"),
+             F.coalesce("_replaces", F.lit(False)).alias("_replaces"), F.col("_tym").alias("_old_ym"))
+     .select("r.*", "_replaces", "_old_ym").write.parquet(f"{staged_path}/won"))
+    won = spark.read.parquet(f"{staged_path}/won")
     touched_rows = (won.select(F.col("ym").alias("m"))
                     .unionByName(won.where("_replaces").select(F.col("_old_ym").alias("m")))
                     .distinct().collect())
     touched = [r["m"] for r in touched_rows]
-    if not touched:
-        return []
-    in_touched = F.col("ym").isin([m for m in touched if m is not None])
-    if None in touched:
-        in_touched = in_touched | F.col("ym").isNull()
-    replaced = won.where("_replaces").select(F.col(key).alias("_rk"))
-    kept = target.where(in_touched).join(replaced, F.col(key) == F.col("_rk"), "left_anti").select(*columns)
-    months_path = f"{staged_path}-months"
-    kept.unionByName(won.select(*columns)).write.mode("overwrite").partitionBy("ym").parquet(months_path)
-    publish_months(spark, table_path, months_path, schema, touched)
+    if touched:
+        in_touched = F.col("ym").isin([m for m in touched if m is not None])
+        if None in touched:
+            in_touched = in_touched | F.col("ym").isNull()
+        replaced = won.where("_replaces").select(F.col(key).alias("_rk"))
+        kept = target.where(in_touched).join(replaced, F.col(key).eqNullSafe(F.col("_rk")), "left_anti").select(*columns)
+        kept.unionByName(won.select(*columns)).write.partitionBy("ym").parquet(f"{staged_path}/months")
+        if before_publish is not None:
+            before_publish(touched)
+        publish_months(spark, table_path, f"{staged_path}/months", schema, touched)
+    remove_staging(spark, staged_path)
     return touched
 
 

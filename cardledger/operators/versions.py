@@ -27,20 +27,19 @@ def _micros(c: str) -> Column:
     return F.unix_micros(F.col(c))
 
 
-def newer_wins(rows: DataFrame, key: str, version: str, columns: list[str]) -> DataFrame:
-    """The row a sequence of guarded upserts leaves per key, in one pass.
+def newer_candidates(rows: DataFrame, key: str, version: str, columns: list[str]) -> DataFrame:
+    """The two rows per key that a sequence of guarded upserts may leave: ``fresh`` and ``best``.
 
-    Applying loads one by one in ``loaded_at`` order, where each load first keeps
-    one row per key (greatest ``version``, NULL last, then smallest line) and a
-    stored row is replaced only when both versions are non-NULL and the new one
-    is strictly greater, ends with:
+    Loads apply one by one in ``loaded_at`` order. Each first keeps one row per key (greatest
+    ``version``, NULL last, then smallest line), and a stored row is replaced only when both
+    versions are non-NULL and the new one is strictly greater.
 
-    * the first load's row, if every row of the key in its first load has a NULL
-      version (nothing can ever replace it), else
-    * the row with the greatest version, the earliest load and then the smallest
-      line among those tied.
+    * ``fresh`` is what a key ends with that was not stored before: the first load's row if its
+      version is NULL (nothing can replace it), else ``best``.
+    * ``best`` is the only row that can replace a stored one: greatest non-NULL version, then
+      earliest load, then smallest line. It is NULL if every version is.
 
-    Rows with a NULL key never match anything, so each one is kept.
+    Rows with a NULL key never match anything, so each one is kept as ``fresh``.
     """
     u_null = F.col(version).isNull()
     neg_u = -_micros(version)
@@ -51,15 +50,22 @@ def newer_wins(rows: DataFrame, key: str, version: str, columns: list[str]) -> D
                           row.alias("row")))
     first = F.min(F.struct(loaded.alias("loaded"), F.col("_source_file").alias("file"),
                            u_null.alias("u_null"), neg_u.alias("neg_u"), F.col("_line_no").alias("line"),
-                           row.alias("row")))
+                           F.when(u_null, row).alias("row")))  # only a NULL version is read from here
     keyed = (
         rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(best.alias("best"), first.alias("first"))
-        .select(F.when(F.col("first.u_null"), F.col("first.row")).otherwise(F.col("best.row")).alias("r"))
-        .select("r.*")
+        .groupBy(F.col(key).alias("_key"))
+        .agg(best.alias("b"), first.alias("f"))
+        .select("_key", F.when(F.col("f.u_null"), F.col("f.row")).otherwise(F.col("b.row")).alias("fresh"),
+                F.when(~F.col("b.u_null"), F.col("b.row")).alias("best"))
     )
-    return keyed.unionByName(rows.where(F.col(key).isNull()).select(*columns))
+    none = rows.where(F.col(key).isNull()).select(F.col(key).alias("_key"), row.alias("fresh"),
+                                                  F.when(F.lit(False), row).alias("best"))
+    return keyed.unionByName(none)
+
+
+def newer_wins(rows: DataFrame, key: str, version: str, columns: list[str]) -> DataFrame:
+    """The row that guarded upserts of all loads into an empty table leave per key, in one pass."""
+    return newer_candidates(rows, key, version, columns).select("fresh.*")
 
 
 def latest_load_wins(rows: DataFrame, key: str, version: str, columns: list[str]) -> DataFrame:

@@ -64,7 +64,7 @@ def _attempt_in(keys: list[tuple[str, int]]) -> Column:
     cond = F.lit(False)
     for source_file, loaded_micros in keys:
         cond = cond | ((F.col("source_file") == F.lit(source_file))
-                       & (F.unix_micros("loaded_at") == F.lit(loaded_micros)))
+                       & (F.col("loaded_at") == F.timestamp_micros(F.lit(loaded_micros))))
     return cond
 
 
@@ -106,5 +106,5 @@ def latest_valid_attempt(feed: DataFrame, rejected: list[tuple[str, int]] | None
     last = bronze.agg(F.max(F.struct(F.unix_micros("loaded_at").alias("m"), F.col("source_file")))).first()[0]
     if last is None:
         return bronze.where(F.lit(False))
-    return bronze.where((F.unix_micros("loaded_at") == F.lit(last["m"]))
+    return bronze.where((F.col("loaded_at") == F.timestamp_micros(F.lit(last["m"])))
                         & (F.col("source_file") == F.lit(last["source_file"])))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from cardledger.operators.upsert import NEWER_WINS, merge_into, publish_months, read_partitioned
+from cardledger.operators.upsert import NEWER_WINS, merge_into, publish_months, read_partitioned, remove_staging
 from cardledger.plans.staging import Collection, stage
 
 BRONZE_SCHEMA = StructType([
@@ -33,38 +33,49 @@ BRONZE_SCHEMA = StructType([
     StructField("load_date", DateType()),
     StructField("loaded_at", TimestampType()),
 ])
-COMMITS_SCHEMA = StructType([StructField("batch_id", LongType())])
+COMMITS_SCHEMA = StructType([StructField("stream", StringType()), StructField("batch_id", LongType())])
+TOUCHED_SCHEMA = StructType([*COMMITS_SCHEMA.fields, StructField("ym", StringType())])
 
 
-def applied_batches(spark: SparkSession, table_path: str) -> DataFrame:
-    """Batch ids already merged into a table."""
-    return read_partitioned(spark, f"{table_path}_commits", COMMITS_SCHEMA)
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """What tells a checkpoint's stream from others: batch numbers restart with a new checkpoint."""
+    return spark.read.text(f"{checkpoint}/metadata").first()[0]
 
 
-def record_batch(spark: SparkSession, table_path: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], COMMITS_SCHEMA).write.mode("append").parquet(f"{table_path}_commits")
+def is_applied(spark: SparkSession, table_path: str, stream: str, batch_id: int) -> bool:
+    """Whether a stream's batch is merged and all that follows from it is refreshed."""
+    commits = read_partitioned(spark, f"{table_path}_commits", COMMITS_SCHEMA)
+    return not commits.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty()
 
 
-def is_applied(spark: SparkSession, table_path: str, batch_id: int) -> bool:
-    return applied_batches(spark, table_path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-
-def merge_batch_fn(table_path: str, staging_root: str, spec: Collection, policy: str = NEWER_WINS,
+def merge_batch_fn(table_path: str, staging_root: str, spec: Collection, checkpoint: str, policy: str = NEWER_WINS,
                    on_touched: Callable[[SparkSession, list], None] | None = None):
-    """The ``foreachBatch`` callback: type the new bronze lines and merge them into silver."""
+    """The ``foreachBatch`` callback: type the new bronze lines and merge them into silver.
+
+    The months a batch touches are noted before silver changes. A batch that is repeated after a
+    stop finds nothing left to merge, but still refreshes what its first run had noted.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if is_applied(spark, table_path, batch_id):
-            return
-        if batch.isEmpty():
-            record_batch(spark, table_path, batch_id)
+        stream = stream_identity(spark, checkpoint)
+        if is_applied(spark, table_path, stream, batch_id):
             return
-        typed = stage(batch, spec, keep_lineage=True)
-        touched = merge_into(spark, table_path, staging_root, typed, spec.key, spec.version, spec.columns, policy)
-        if on_touched is not None and touched:
-            on_touched(spark, touched)
-        record_batch(spark, table_path, batch_id)
+
+        def note(months: list) -> None:
+            rows = [(stream, batch_id, m) for m in months]
+            spark.createDataFrame(rows, TOUCHED_SCHEMA).write.mode("append").parquet(f"{table_path}_touched")
+
+        if not batch.isEmpty():
+            noted = read_partitioned(spark, f"{table_path}_touched", TOUCHED_SCHEMA)
+            before = noted.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).select("ym").distinct()
+            months = {r["ym"] for r in before.collect()}
+            typed = stage(batch, spec, keep_lineage=True)
+            months |= set(merge_into(spark, table_path, staging_root, typed, spec.key, spec.version, spec.columns, policy,
+                                     note if on_touched is not None else None))
+            if on_touched is not None and months:
+                on_touched(spark, list(months))
+        spark.createDataFrame([(stream, batch_id)], COMMITS_SCHEMA).write.mode("append").parquet(f"{table_path}_commits")
 
     return apply
 
@@ -75,7 +86,7 @@ def run_merge_stream(spark: SparkSession, bronze_path: str, table_path: str, che
     """Consume every bronze line not yet merged, then stop (restartable from ``checkpoint``)."""
     source = spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_path)
     query = (
-        source.writeStream.foreachBatch(merge_batch_fn(table_path, staging_root, spec, policy, on_touched))
+        source.writeStream.foreachBatch(merge_batch_fn(table_path, staging_root, spec, checkpoint, policy, on_touched))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -101,6 +112,7 @@ def refresh_gold_months(gold_path: str, silver_path: str, silver_schema: StructT
         fresh.write.mode("overwrite").partitionBy("ym").parquet(staged)
         schema = StructType([f for f in fresh.schema.fields])
         publish_months(spark, gold_path, staged, schema, months)
+        remove_staging(spark, staged)
 
     return refresh
 
