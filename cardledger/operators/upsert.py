@@ -54,6 +54,18 @@ def upsert_latest(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(source.select(*cols))
 
 
+def upsert_columns(target: DataFrame, source: DataFrame, key: str, update: list[str]) -> DataFrame:
+    """Unconditional upsert of listed columns: a stored row keeps all others, a new key inserts whole.
+
+    Both sides hold one row per key; a NULL key is a key like any other.
+    """
+    t = target.select(F.struct(*target.columns).alias("t"))
+    s = source.select(F.struct(*target.columns).alias("s"))
+    stored, sent = F.col("t").isNotNull(), F.col("s").isNotNull()
+    return t.join(s, F.col(f"t.{key}").eqNullSafe(F.col(f"s.{key}")), "full_outer").select(
+        *[F.when(~stored | (sent & F.lit(c in update)), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in target.columns])
+
+
 def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)

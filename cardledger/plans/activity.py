@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.functions.periods import business_date
 from cardledger.operators.versions import batch_best
 from cardledger.plans.silver import current_summaries, current_transactions
 from cardledger.plans.staging import MEMBERS, stage
@@ -46,7 +47,7 @@ def member_features(members: DataFrame, summaries: DataFrame, transactions: Data
     s = (
         summaries.where(F.col("member_id").isNotNull())
         .crossJoin(F.broadcast(ref))
-        .withColumn("age", F.datediff(F.col("ref"), F.to_date(F.col("summary_date"))))
+        .withColumn("age", F.datediff(F.col("ref"), business_date(F.col("summary_date"))))
         .groupBy(F.col("member_id").cast("string").alias("member_id"))
         .agg(
             F.max(F.when(F.col("has_purchased"), F.col("summary_date"))).alias("last_purchase"),
@@ -59,7 +60,7 @@ def member_features(members: DataFrame, summaries: DataFrame, transactions: Data
     t = (
         transactions.where(F.col("card_number").isNotNull())
         .crossJoin(F.broadcast(ref))
-        .where(F.datediff(F.col("ref"), F.to_date(F.col("transaction_date"))) <= 90)
+        .where(F.datediff(F.col("ref"), business_date(F.col("transaction_date"))) <= 90)
         .groupBy("card_number").agg(F.count(F.lit(1)).alias("lines"))
         .join(cards, "card_number")
         .groupBy("member_id").agg(F.sum("lines").alias("lines_90"))
@@ -67,7 +68,7 @@ def member_features(members: DataFrame, summaries: DataFrame, transactions: Data
     base = members.crossJoin(F.broadcast(ref))
 
     def days(c):
-        return F.datediff(F.col("ref"), F.to_date(c))
+        return F.datediff(F.col("ref"), business_date(c))
 
     return (
         base.join(s, "member_id", "left").join(t, "member_id", "left")

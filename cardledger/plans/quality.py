@@ -186,13 +186,14 @@ def reconcile(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     out = None
     for name, (native, model) in pairs.items():
         cols = native.columns
-        n = native.select(*cols)
-        m = model.select(*cols)
+        sides = (native.select(*cols, F.lit(1).alias("_n"), F.lit(0).alias("_m"))
+                 .unionByName(model.select(*cols, F.lit(0).alias("_n"), F.lit(1).alias("_m"))))
+        n, m = F.col("_ns"), F.col("_ms")
         part = (
-            n.agg(F.count(F.lit(1)).alias("native_rows"))
-            .crossJoin(m.agg(F.count(F.lit(1)).alias("model_rows")))
-            .crossJoin(n.exceptAll(m).agg(F.count(F.lit(1)).alias("only_native")))
-            .crossJoin(m.exceptAll(n).agg(F.count(F.lit(1)).alias("only_model")))
+            sides.groupBy(*cols).agg(F.sum("_n").alias("_ns"), F.sum("_m").alias("_ms"))
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name_) for c, name_ in (
+                (n, "native_rows"), (m, "model_rows"), (F.greatest(n - m, F.lit(0)), "only_native"),
+                (F.greatest(m - n, F.lit(0)), "only_model"))])
             .select(F.lit(name).alias("table_name"), "native_rows", "model_rows", "only_native", "only_model")
         )
         out = part if out is None else out.unionByName(part)

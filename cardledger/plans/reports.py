@@ -24,6 +24,8 @@ from cardledger.sources.feeds import COLLECTIONS, bronze_lines, read_feed
 # Business date of the initial export; later dates are daily loads.
 INITIAL_LOAD_DATE = dt.date(2026, 2, 10)
 
+CARD_BUCKETS = 16
+
 
 def _sales() -> Column:
     return F.sum(line_sales())
@@ -46,16 +48,19 @@ def member_spend_join(tx: DataFrame, members: DataFrame) -> DataFrame:
 
     Lines are first reduced to one row per (card, receipt) so that the join
     carries per-receipt subtotals, not lines; the exact distinct receipt count
-    is then taken per member over those rows.
+    is then taken per member over those rows. Receipts of one card are spread over
+    buckets, because one card shared at the counter holds a tenth of all lines.
     """
+    bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(CARD_BUCKETS)).cast("int").alias("bucket")
     per_receipt = (
         tx.where(F.col("card_number").isNotNull())
         .groupBy("card_number", "transaction_id")
         .agg(F.count(F.lit(1)).alias("lines"), _sales().alias("sales"))
     )
     cards = members.where(F.col("card_number").isNotNull()).select("member_id", "card_number").distinct()
+    cards = cards.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(CARD_BUCKETS - 1))))
     return (
-        per_receipt.join(cards, "card_number", "inner")
+        per_receipt.select("*", bucket).join(cards, ["card_number", "bucket"], "inner")
         .groupBy("member_id")
         .agg(F.count_distinct("transaction_id").alias("receipt_count"),
              F.sum("lines").cast("bigint").alias("line_count"),
