@@ -97,6 +97,18 @@ def extended_date(doc: Column | str, name: str) -> Column:
     )
 
 
+def document_instant(raw: Column | str, name: str) -> Column:
+    """The instant in a date field, read from the document's text rather than from its parsed form.
+
+    Gives what :func:`extended_date` gives; each serves as a check on the other.
+    """
+    text = F.get_json_object(_col(raw), f"$['{name}']['$date']")
+    millis = F.coalesce(F.get_json_object(text, "$['$numberLong']"), F.when(text.rlike(r"^-?[0-9.]+([eE][+-]?[0-9]+)?$"), text))
+    zoned = F.when(text.rlike(ZONED_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(millis.isNotNull(), F.timestamp_millis(millis.cast("decimal(38,0)").cast("bigint"))) \
+        .otherwise(zoned.cast("timestamp"))
+
+
 def extended_date_form(doc: Column | str, name: str) -> Column:
     """How ``<name>.$date`` is written: iso_utc, iso_offset, epoch_ms, number_long or absent."""
     inner, kind = _date_value(doc, name)

@@ -19,7 +19,7 @@ from cardledger.operators.upsert import LATEST_WINS, merge_into, read_partitione
 from cardledger.operators.versions import latest_load_wins
 from cardledger.plans.history import HISTORY_COLUMNS, apply_dump, member_per_dump
 from cardledger.plans.marts import member_purchase_summary, monthly_active_members, monthly_sales_summary
-from cardledger.plans.quality import DEFAULT_AS_OF, declared_tests, run_tests
+from cardledger.plans.quality import DEFAULT_AS_OF, declared_tests, row_counts, run_tests
 from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, MEMBERS, TRANSACTIONS, stage, stage_members
 from cardledger.session import new_work_dir
 from cardledger.sources.feeds import bronze_lines, latest_valid_attempt, read_feed
@@ -134,3 +134,36 @@ def run_build(spark: SparkSession, tables_dir: str, state: PipelineState | None
 def run_model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model-path build over the recorded loads, with its per-node report."""
     return run_build(spark, tables_dir)
+
+
+def build_models(spark: SparkSession, tables_dir: str, bronze: dict[str, DataFrame], state: PipelineState,
+                 full_refresh: bool = False) -> DataFrame:
+    """Bring the staging tables and marts up to date with bronze; ``table_name, row_count`` of each.
+
+    Staged members are a view, so they always show the current dump; the other tables are stored.
+    """
+    stage_members(latest_valid_attempt(read_feed(spark, tables_dir, "members"))).createOrReplaceTempView("stg_members")
+    tables = {"members": spark.table("stg_members")}
+    for spec in (TRANSACTIONS, DAILY_MEMBER_SUMMARY):
+        tables[spec.name] = incremental_model(spark, bronze[spec.name], spec, state.silver(spec.name), state.staging,
+                                              full_refresh)
+    counts = {f"stg_{name}": df for name, df in tables.items()}
+    for mart, build in MARTS.items():
+        build(tables).write.mode("overwrite").parquet(state.gold(mart))
+        counts[f"mart_{mart}"] = spark.read.parquet(state.gold(mart))
+    return row_counts(counts)
+
+
+def run_model_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per model table before and after a full refresh that repairs missed loads.
+
+    The tables are first built when bronze holds only the newest load of receipt lines and summaries. The
+    older loads arrive later, below the stored mark, so an ordinary run passes them over.
+    """
+    state = PipelineState(new_work_dir(spark, "model_full_refresh"))
+    feeds = {c.name: read_feed(spark, tables_dir, c.name) for c in (TRANSACTIONS, DAILY_MEMBER_SUMMARY)}
+    build_models(spark, tables_dir, {c: latest_valid_attempt(feed) for c, feed in feeds.items()}, state)
+    bronze = {c: bronze_lines(feed) for c, feed in feeds.items()}
+    before = build_models(spark, tables_dir, bronze, state).withColumnRenamed("row_count", "rows_before").checkpoint()
+    after = build_models(spark, tables_dir, bronze, state, full_refresh=True).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name")

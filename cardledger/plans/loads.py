@@ -108,6 +108,39 @@ def touched_months(before: DataFrame, after: DataFrame, key: str, columns: list[
 
 # -- (spark, tables_dir) entry points -----------------------------------------
 
+def field_inventory(documents: DataFrame) -> DataFrame:
+    """Which top-level keys the documents of each collection hold, in which JSON types and since when.
+
+    A document without a field counts as ``missing`` for it. Documents are parsed once and reduced to
+    counts per load date; what is missing follows from these counts alone.
+    """
+    kind = lambda value: F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    fields = F.map_entries(F.transform_values(F.variant_get(F.parse_json("raw_data"), "$", "map<string,variant>"),
+                                              lambda _, value: kind(value)))
+    document = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit("DOCUMENT").alias("value")))
+    counts = (
+        documents.select("collection_name", "load_date", F.inline(F.concat(fields, document)).alias("field", "kind"))
+        .groupBy("collection_name", "load_date", "field", "kind").agg(F.count(F.lit(1)).alias("documents"))
+    )
+    json_type = (F.when(F.col("kind") == "VOID", "null").when(F.col("kind").isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"),
+                                                              F.lower("kind")).otherwise("number"))
+    held = counts.where(F.col("field").isNotNull()).withColumn("json_type", json_type)
+    dates = counts.where(F.col("field").isNull()).select("collection_name", "load_date", F.col("documents").alias("all"))
+    per_date = held.groupBy("collection_name", "load_date", "field").agg(F.sum("documents").alias("with"))
+    missing = (
+        held.select("collection_name", "field").distinct().join(dates, "collection_name")
+        .join(per_date, ["collection_name", "load_date", "field"], "left")
+        .withColumn("documents", F.col("all") - F.coalesce("with", F.lit(0)))
+        .where(F.col("documents") > 0).withColumn("json_type", F.lit("missing"))
+    )
+    columns = ["collection_name", "field", "json_type"]
+    return (
+        held.select(*columns, "load_date", "documents").unionByName(missing.select(*columns, "load_date", "documents"))
+        .groupBy(*columns).agg(F.sum("documents").alias("documents"), F.min("load_date").alias("first_load_date"),
+                               F.max("load_date").alias("last_load_date"))
+    )
+
+
 def run_load_attempt_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every read of every landed file across the three feeds."""
     return _per_collection(spark, tables_dir, load_attempt_inventory).drop("collection_name")
@@ -136,6 +169,11 @@ def run_exact_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     return _per_collection(spark, tables_dir, exact_duplicate_lines).drop("collection_name")
 
 
+def run_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of the documents of every valid load, to notice added, renamed or retyped ones."""
+    return field_inventory(_per_collection(spark, tables_dir, bronze_lines))
+
+
 def run_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mark after loads up to 2026-02-13 and the bronze lines still to process, per collection."""
     return _per_collection(spark, tables_dir, lambda f: high_water_mark(bronze_lines(f), MARK_LOAD_DATE)) \

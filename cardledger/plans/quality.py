@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.operators.versions import latest_load_wins
 from cardledger.plans.marts import member_purchase_summary, monthly_active_members, monthly_sales_summary
 from cardledger.plans.silver import current_summaries, current_transactions, model_summaries, model_transactions
 from cardledger.plans.staging import (
@@ -21,6 +22,7 @@ from cardledger.plans.staging import (
     TRANSACTIONS,
     current_members,
     stage,
+    stage_by_rule,
     staged,
 )
 from cardledger.sources.feeds import COLLECTIONS, bronze_lines, latest_valid_attempt, read_feed
@@ -200,6 +202,27 @@ def reconcile(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     return out
 
 
+def mart_differences(native: dict[str, DataFrame], model: dict[str, DataFrame]) -> DataFrame:
+    """Every mart figure whose two values differ: ``mart, row_key, member_name, measure, native_value, model_value``.
+
+    Both sides are stacked and grouped by key, so NULL keys meet and a row that one side lacks shows as NULL.
+    """
+    sides = None
+    for side, marts in (("native_value", native), ("model_value", model)):
+        for mart, (key, measures) in MART_TESTS.items():
+            values = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("bigint").alias("value"))
+                                        for m in measures]))
+            name = F.col("member_name") if "member_name" in marts[mart].columns else F.lit(None).cast("string")
+            part = marts[mart].select(F.lit(mart).alias("mart"), F.col(key).cast("string").alias("row_key"),
+                                      name.alias("member_name"), F.lit(side).alias("side"), values)
+            sides = part if sides is None else sides.unionByName(part)
+    return (
+        sides.groupBy("mart", "row_key", "member_name", "measure")
+        .agg(*[F.max(F.when(F.col("side") == s, F.col("value"))).alias(s) for s in ("native_value", "model_value")])
+        .where(~F.col("native_value").eqNullSafe(F.col("model_value")))
+    )
+
+
 # -- the declared test suite --------------------------------------------------
 
 @dataclass(frozen=True)
@@ -339,6 +362,30 @@ def run_reconcile_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
+def run_mart_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold figures that differ between the newer-wins and the latest-load-wins tables."""
+    members = current_members(spark, tables_dir)
+    summaries = current_summaries(spark, tables_dir, ["ym", "member_id", "has_purchased", "has_returned"])
+    sales = current_transactions(spark, tables_dir, ["ym", "card_number", "unit_price", "quantity"])
+    native = {
+        "monthly_active_members": monthly_active_members(summaries),
+        "monthly_sales_summary": monthly_sales_summary(sales),
+        "member_purchase_summary": member_purchase_summary(summaries, members),
+    }
+    return mart_differences(native, model_tables(spark, tables_dir))
+
+
+def run_reconcile_date_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging tables against the same tables with dates read from the text by one shared rule."""
+    pairs = {"stg_members": (current_members(spark, tables_dir),
+                             stage_by_rule(latest_valid_attempt(read_feed(spark, tables_dir, "members")), MEMBERS)
+                             .select(*MEMBERS.columns))}
+    for spec, plain in ((TRANSACTIONS, model_transactions), (DAILY_MEMBER_SUMMARY, model_summaries)):
+        rows = stage_by_rule(bronze_lines(read_feed(spark, tables_dir, spec.name)), spec)
+        pairs[f"stg_{spec.name}"] = (plain(spark, tables_dir), latest_load_wins(rows, spec.key, spec.version, spec.columns))
+    return reconcile(pairs).toDF("model", "plain_rows", "macro_rows", "only_plain", "only_macro")
+
+
 def run_duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated keys in staged members and in the two merged silver tables."""
     return duplicate_key_report(current_members(spark, tables_dir), current_transactions(spark, tables_dir),

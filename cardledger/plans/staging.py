@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions.documents import binary_id, extended_date, field, integer, number_long
+from cardledger.functions.documents import binary_id, document_instant, extended_date, field, integer, number_long
 from cardledger.functions.periods import period_keys
 from cardledger.sources.feeds import bronze_lines, latest_valid_attempt, read_feed
 
@@ -172,6 +172,16 @@ def stage(bronze: DataFrame, spec: Collection, keep_lineage: bool = False) -> Da
     return typed.select(*spec.columns, *extra)
 
 
+def stage_by_rule(bronze: DataFrame, spec: Collection) -> DataFrame:
+    """:func:`stage` with lineage, every date and period key coming from ``document_instant``."""
+    doc = F.parse_json("raw_data")
+    typed = [document_instant("raw_data", f.key or f.name).alias(f.name) if f.kind == "date" else f.column(doc)
+             for f in spec.fields]
+    keys = period_keys(document_instant("raw_data", spec.period_field))
+    return bronze.select(*typed, *[c.alias(name) for name, c in keys.items()], "load_date", "loaded_at",
+                         *[F.col(c).alias(f"_{c}") for c in LINEAGE])
+
+
 def stage_members(bronze_members: DataFrame, keep_lineage: bool = False) -> DataFrame:
     """Typed members (17 columns) from the lines of a member dump."""
     return stage(bronze_members, MEMBERS, keep_lineage)

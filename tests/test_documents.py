@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.functions.documents import (
+    document_instant,
     extended_date,
     extended_date_form,
     integer,
@@ -86,3 +87,12 @@ def test_tokyo_keys_ignore_session_zone(spark, zone):
 def test_business_date_before_epoch(spark):
     df = spark.createDataFrame([(-1,)], "s long").select(F.timestamp_seconds("s").alias("t"))
     assert df.select(business_date("t").cast("string")).first()[0] == "1970-01-01"
+
+
+def test_instant_from_text_equals_instant_from_variant(spark):
+    dates = ['"2026-01-31T15:00:00.000Z"', '"2026-02-01T00:00:00+09:00"', '"2026-01-31T15:00:00"', "1769871600000", "1.7698716E12",
+             '{"$numberLong":"1769871600000"}', "-1", "null"]
+    rows = [('{"d":{"$date":%s}}' % d,) for d in dates] + [('{"d":null}',), ("{}",)]
+    got = spark.createDataFrame(rows, "raw string").select(
+        F.unix_micros(document_instant("raw", "d")), F.unix_micros(extended_date(F.parse_json("raw"), "d"))).collect()
+    assert [r[0] for r in got] == [r[1] for r in got] == [1769871600000000] * 6 + [-1000, None, None, None]

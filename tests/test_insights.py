@@ -3,7 +3,7 @@
 import datetime as dt
 
 from cardledger.operators.upsert import upsert_columns
-from cardledger.plans import insights
+from cardledger.plans import insights, loads
 from tests.helpers import bag, spark_rows_utc, ts, write_feed
 
 
@@ -56,3 +56,16 @@ def test_upsert_of_listed_columns(spark):
     make = lambda *rows: spark.createDataFrame(rows, "k string, a long, b long")
     got = upsert_columns(make(("x", 1, 1), (None, 2, 2), ("y", 3, 3)), make(("x", None, 9), (None, 8, 9), ("z", 7, 9)), "k", ["a"])
     assert bag(got.collect()) == bag([("x", None, 1), (None, 8, 2), ("y", 3, 3), ("z", 7, 9)])
+
+
+def test_field_inventory(spark):
+    d = [dt.date(2026, 2, x) for x in (10, 11, 12)]
+    docs = spark.createDataFrame(
+        [("a", d[0], '{"k":"5","n":1}'), ("a", d[1], '{"k":5.5,"n":null}'), ("a", d[1], '{"k":1e300,"K":[1]}'), ("a", d[2], "{}"),
+         ("b", d[0], '{"k":{"n":true},"":false}')], "collection_name string, load_date date, raw_data string")
+    assert bag(loads.field_inventory(docs).collect()) == bag([
+        ("a", "k", "string", 1, d[0], d[0]), ("a", "k", "number", 2, d[1], d[1]), ("a", "k", "missing", 1, d[2], d[2]),
+        ("a", "n", "number", 1, d[0], d[0]), ("a", "n", "null", 1, d[1], d[1]), ("a", "n", "missing", 2, d[1], d[2]),
+        ("a", "K", "array", 1, d[1], d[1]), ("a", "K", "missing", 3, d[0], d[2]),
+        ("b", "k", "object", 1, d[0], d[0]), ("b", "", "boolean", 1, d[0], d[0])])
+    assert loads.field_inventory(docs.limit(0)).count() == 0

@@ -60,3 +60,21 @@ def test_spend_is_attributed_to_every_holder_of_a_card(spark):
                                "card_number string, transaction_id long, unit_price long, quantity long")
     holders = spark.createDataFrame([("1", "c"), ("1", "c"), ("2", "c"), ("3", None)], "member_id string, card_number string")
     assert {tuple(r) for r in member_spend_join(tx, holders).collect()} == {("1", 40, 40, 400), ("2", 40, 40, 400)}
+
+
+def test_mart_differences_pair_null_keys_and_show_absent_rows(spark):
+    def marts(active, people):
+        return {"monthly_active_members": spark.createDataFrame(active, "ym string, active_member_count long"),
+                "monthly_sales_summary": spark.createDataFrame([("m", 1, 2, None)], "ym string, buyer_count long, transaction_count long, total_sales long"),
+                "member_purchase_summary": spark.createDataFrame(people, "member_id long, member_name string, total_days long, purchase_days long, return_days long")}
+
+    got = q.mart_differences(marts([("a", 1), (None, 2), ("b", 3)], [(1, None, 5, 1, 0), (1, "x", 5, 1, 0)]),
+                             marts([("a", 1), (None, 4)], [(1, None, 5, 2, 0), (1, "x", 5, 1, 0)])).collect()
+    assert {tuple(r) for r in got} == {
+        ("monthly_active_members", None, None, "active_member_count", 2, 4), ("monthly_active_members", "b", None, "active_member_count", 3, None),
+        ("member_purchase_summary", "1", None, "purchase_days", 1, 2)}
+
+
+def test_both_date_rules_type_alike(spark, sf0001):
+    for r in q.run_reconcile_date_rules(spark, sf0001).collect():
+        assert r["plain_rows"] == r["macro_rows"] > 0 and r["only_plain"] == r["only_macro"] == 0

@@ -29,3 +29,10 @@ def test_snapshot_runs_equal_one_pass_history(spark, sf0001):
         (F.col("a.valid_from") < F.col("b.valid_from"))
         & (F.col("a.valid_to").isNull() | (F.col("a.valid_to") > F.col("b.valid_from"))))
     assert overlaps.count() == 0
+
+
+def test_full_refresh_brings_back_missed_loads(spark, sf0001):
+    got = {r["table_name"]: (r["rows_before"], r["rows_after"]) for r in build.run_model_full_refresh(spark, sf0001).collect()}
+    assert len(got) == 6 and got["stg_members"][0] == got["stg_members"][1]
+    for name, table in (("stg_transactions", silver.model_transactions), ("stg_daily_member_summary", silver.model_summaries)):
+        assert got[name][0] < got[name][1] == table(spark, sf0001).count()
