@@ -2,8 +2,8 @@
 
 Four kinds have a strict form and are always found: e-mail addresses, IPv4 addresses, card numbers
 with a right check digit and international phone numbers. Generous generators then propose more
-spans, overlapping ones included: anything around an at sign, written out or not, and any longer
-chain of digits. One model per kind judges them by form and surroundings. The strict matches of a
+spans, overlapping ones included: anything around an at sign, written out or not, and every
+part of a chain of digit groups that is long enough for a number. One model per kind judges them by form and surroundings. The strict matches of a
 bounded sample of documents teach the models, together with looser spellings of them: phone numbers
 without their country code and addresses with the at sign written out. On a part kept aside each kind gets
 the lowest threshold that reaches the wanted precision. A proposal is added where its score reaches the
@@ -37,7 +37,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _AT = re.compile(r"@|[\[(]at[\])]", re.I)
 _DOTTED = re.compile(r" ?[A-Za-z0-9-]+(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]+)*", re.I)
-_NUMBER = re.compile(r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,24}")
+_CHAIN = re.compile(r"[0-9]+(?:[ ()./-]{1,2}[0-9]+)*")
+_GROUP = re.compile("[0-9]+")
+LEAST_DIGITS, MOST_DIGITS = 7, 25  # of a proposed number
 
 
 def _local_start(text: str, at: int, least: int) -> int:
@@ -76,9 +78,27 @@ def strict_spans(text: str) -> dict[str, list[Span]]:
     return found
 
 
+def _numbers(text: str) -> list[Span]:
+    """Every run of neighbouring digit groups with a plausible number of digits, with a plus or bracket before it."""
+    out = []
+    for chain in _CHAIN.finditer(text):
+        if chain.end() - chain.start() < LEAST_DIGITS:
+            continue
+        groups = [m.span() for m in _GROUP.finditer(text, *chain.span())]
+        for k, (start, _) in enumerate(groups):
+            digits, begin = 0, start - (text[max(0, start - 1):start] in ("+", "("))
+            for a, b in groups[k:k + MOST_DIGITS]:
+                digits += b - a
+                if digits > MOST_DIGITS:
+                    break
+                if digits >= LEAST_DIGITS:
+                    out.append((begin, b))
+    return out
+
+
 def proposals(text: str) -> list[Span]:
     """Every span that may be personal data; they may overlap."""
-    out = [m.span() for m in _NUMBER.finditer(text)]
+    out = _numbers(text)
     for m in _AT.finditer(text):
         end = m.start() - (text[m.start() - 1:m.start()] == " ")
         start, domain = _local_start(text, end, max(0, end - 64)), _DOTTED.match(text, m.end())
@@ -146,9 +166,14 @@ def train(docs: DataFrame, sample_rows: int = 10_000, max_proposals: int = 20_00
             for text in batch.column("text").to_pylist():
                 if text:
                     strict = strict_spans(text)
-                    rows += [(features(text, s), next((k for k in KINDS if s in strict[k]), "")) for s in proposals(text)]
+                    taken = [s for spans in strict.values() for s in spans]
+                    rows += [(features(text, s), next((k for k in KINDS if s in strict[k]), "")) for s in proposals(text)
+                             if s in taken or not _overlaps(s, taken)]  # others are never judged
                     loose = [(k, loose_spelling(text, k, s)) for k in KINDS for s in strict[k]]
-                    rows += [(features(*x), k) for k, x in loose if x and x[1] in proposals(x[0])]
+                    for kind, (near, span) in ((k, x) for k, x in loose if x):
+                        found = proposals(near)
+                        if span in found:  # its parts show what is not the whole
+                            rows += [(features(near, s), kind if s == span else "") for s in found if _overlaps(s, [span])]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.float64())),
                                               pa.array([r[1] for r in rows], pa.string())], ["x", "kind"])
 

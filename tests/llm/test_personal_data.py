@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cardledger.llm.boosting import BoostedTrees
-from cardledger.llm.personal_data import Detector, find, redact, strict_spans, train
+from cardledger.llm.personal_data import Detector, find, proposals, redact, strict_spans, train
 
 # Made up for the tests.
 TEXT = "Mail ann.b+1@mail.example.com or x@y, host 10.0.0.255 not 10.0.0.256, card 4111 1111-1111 1111 not 4111111111111112, +1 (469) 555-3334."
@@ -14,15 +14,23 @@ def test_strict_forms():
     assert [TEXT[0:0]] == [""] and strict_spans("a@b.c_d@e.f")["email"] == [(0, 5), (5, 11)]
 
 
+def test_proposes_numbers_inside_a_chain():
+    text = "client 10.0.0.1 469-555-3334 469-555-3335"  # made up for the test
+    assert {"469-555-3334", "469-555-3335"} <= {text[a:b] for a, b in proposals(text)}
+    assert len(proposals("1 " * 5000)) < 5000 * 25 and not proposals("12 345")
+
+
 def test_learns_looser_spellings(spark, documents):
     rng = np.random.default_rng(2)
     number = lambda: f"+1 ({rng.integers(100, 999)}) 555-{rng.integers(1000, 9999)}"
     docs = documents([(i, f"reach me {number()} soon, order {rng.integers(10**9, 10**10)}") for i in range(300)])
     detector = train(docs)
-    odd = documents([(1, "reach me (469) 555-3334 soon"), (2, None), (3, ""), (4, "nothing 12 here"), (5, TEXT)])
+    odd = documents([(1, "reach me (469) 555-3334 soon"), (2, None), (3, ""), (4, "nothing 12 here"), (5, TEXT),
+                     (6, "client 10.0.0.1 (469) 555-3334")])  # made up for the test
     got = {r["doc_id"]: r["s"] for r in odd.select("doc_id", find(F.col("text"), detector).alias("s")).collect()}
     assert got[1]["spans"] == "phone:9:23" and got[1]["n_phone"] == 0
     assert got[2] == got[3] == got[4] and got[2]["spans"] == ""
+    assert got[6]["spans"] == "ip:7:15,phone:16:30"
     assert redact("reach me (469) 555-3334 soon", got[1]["spans"]) == "reach me [phone] soon"
 
 
