@@ -85,7 +85,7 @@ def pack(turns: list[dict], budget: int, history: int) -> Iterator[dict]:
     for turn in (t for t in turns if t["kind"] == OWN):
         if own and sum(t["n"] for t in repeated + own) + turn["n"] > budget:
             yield _window(repeated, own)
-            before, own = own, []
+            before, own = before + own, []
         if not own:
             repeated = context(turn)
         own.append(turn)

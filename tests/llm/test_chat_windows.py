@@ -3,7 +3,7 @@ import hashlib
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cardledger.llm.chat_windows import chat_windows, conversation_digests, escape, turns_of, unescape
+from cardledger.llm.chat_windows import chat_windows, conversation_digests, escape, pack, turns_of, unescape
 
 TURNS = "conv_id long, turn long, role string, text string, start string"
 
@@ -36,3 +36,9 @@ def test_windows_keep_every_turn_once(spark, folder):
 
 def test_empty_table(spark, folder):
     assert conversation_digests(chat_windows(spark.createDataFrame([], TURNS), folder)).count() == 0
+
+
+def test_history_reaches_past_the_window_before():
+    # turns made up for the test
+    turns = [{"conv_id": 1, "kind": 2, "role": "user", "text": str(i), "n": n, "start": 100 * i} for i, n in enumerate([45, 10, 10, 10, 10, 20, 70])]
+    assert [w["repeated"] for w in pack(turns, 100, 40)] == [0, 4, 2]
