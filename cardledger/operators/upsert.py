@@ -7,10 +7,14 @@ already reduced to one row per key and return the merged table.
 ``ym`` and rewrites only the months the batch touches: the months of inserted
 and updated rows and the old month of a row whose ``ym`` moved. Matching reads
 only the key, version and month of the whole target. The new content of the
-touched months is first written to a staging folder (so the table is never
-overwritten while it is being read, and a failed publish can be redone), then
-published with a dynamic partition overwrite; a month left without rows is
-emptied with a static ``INSERT OVERWRITE ... PARTITION``.
+touched months is first written to a staging folder, then published with a
+dynamic partition overwrite; a month left without rows is emptied with a static
+``INSERT OVERWRITE ... PARTITION``. If a job stops while it publishes, the next
+merge into the table finishes that first, from the same staging folder.
+
+A row without a key can't be matched by it, so the table keeps the file and line
+such a row came from. A batch that is merged again finds them there and adds
+nothing twice.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +30,8 @@ from cardledger.operators.versions import latest_load_wins, newer_candidates
 
 NEWER_WINS = "newer"
 LATEST_WINS = "latest"
+# Where a row without a key came from (NULL for all others); with ``loaded_at`` this tells it from every other line.
+ORIGIN = {"_origin_file": "_source_file", "_origin_line": "_line_no", "_origin_load": "_loaded_at"}
 
 
 def upsert_newer(target: DataFrame, source: DataFrame, key: str, version: str) -> DataFrame:
@@ -95,8 +101,11 @@ def merge_into(spark: SparkSession, table_path: str, staging_root: str, batch: D
     Under "latest wins" a NULL key is a key like any other, as in a full rebuild. Returns the touched
     months; ``before_publish`` gets them before the table changes.
     """
-    staged_path = f"{staging_root}/stage-{uuid.uuid4().hex[:12]}"
+    finish_publishing(spark, table_path, staging_root)
+    staged_path = f"{_staging_of(table_path, staging_root)}-{uuid.uuid4().hex[:12]}"
     if policy == NEWER_WINS:
+        batch = batch.withColumns({c: F.when(F.col(key).isNull(), F.col(source)) for c, source in ORIGIN.items()})
+        columns = [*columns, *ORIGIN]
         candidates = newer_candidates(batch, key, version, columns)
     else:
         row = F.struct(*columns)
@@ -110,6 +119,8 @@ def merge_into(spark: SparkSession, table_path: str, staging_root: str, batch: D
     tk = target.select(F.col(key).alias("_tk"), F.col(version).alias("_tu"), F.col("ym").alias("_tym"))
     if policy == NEWER_WINS:
         tk = tk.where("_tk is not null")
+        held = target.where(F.col(key).isNull()).select(*[F.col(c).alias(f"_held{c}") for c in ORIGIN])
+        candidates = candidates.join(held, [F.col(f"fresh.{c}") == F.col(f"_held{c}") for c in ORIGIN], "left_anti")
     # A small batch is sent to the scan of the table's keys, so only matching keys are shuffled.
     tk = tk.join(candidates.select("_key"), same, "left_semi").withColumn("_replaces", F.lit(True))
     newer = F.col(f"best.{version}") > F.col("_tu") if policy == NEWER_WINS else F.lit(True)
@@ -117,25 +128,58 @@ def merge_into(spark: SparkSession, table_path: str, staging_root: str, batch: D
      .select(F.when(F.col("_replaces"), F.col("best")).otherwise(F.col("fresh")).alias("r"),
              F.coalesce("_replaces", F.lit(False)).alias("_replaces"), F.col("_tym").alias("_old_ym"))
      .select("r.*", "_replaces", "_old_ym").write.parquet(f"{staged_path}/won"))
-    won = spark.read.parquet(f"{staged_path}/won")
-    touched_rows = (won.select(F.col("ym").alias("m"))
-                    .unionByName(won.where("_replaces").select(F.col("_old_ym").alias("m")))
-                    .distinct().collect())
-    touched = [r["m"] for r in touched_rows]
+    touched = _touched_months(spark, staged_path)
     if touched:
-        in_touched = F.col("ym").isin([m for m in touched if m is not None])
-        if None in touched:
-            in_touched = in_touched | F.col("ym").isNull()
+        won = spark.read.parquet(f"{staged_path}/won")
         replaced = won.where("_replaces").select(F.col(key).alias("_rk"))
-        kept = target.where(in_touched).join(replaced, F.col(key).eqNullSafe(F.col("_rk")), "left_anti").select(*columns)
-        kept.unionByName(won.select(*columns)).write.partitionBy("ym").parquet(f"{staged_path}/months")
+        kept = (target.where(in_months(touched)).join(replaced, F.col(key).eqNullSafe(F.col("_rk")), "left_anti")
+                .select(*columns))
         if before_publish is not None:
             before_publish(touched)
+        kept.unionByName(won.select(*columns)).write.partitionBy("ym").parquet(f"{staged_path}/months")
         publish_months(spark, table_path, f"{staged_path}/months", schema, touched)
     remove_staging(spark, staged_path)
     return touched
 
 
+def in_months(months: list[str | None]) -> Column:
+    """Whether a row's ``ym`` is one of the listed months, NULL included."""
+    listed = F.col("ym").isin([m for m in months if m is not None])
+    return listed | F.col("ym").isNull() if None in months else listed
+
+
+def _staging_of(table_path: str, staging_root: str) -> str:
+    return f"{staging_root}/{table_path.rstrip('/').rpartition('/')[2]}"
+
+
+def _touched_months(spark: SparkSession, staged_path: str) -> list[str | None]:
+    won = spark.read.parquet(f"{staged_path}/won")
+    both = won.select(F.explode(F.when(F.col("_replaces"), F.array("ym", "_old_ym")).otherwise(F.array("ym"))).alias("m"))
+    return [r["m"] for r in both.distinct().collect()]
+
+
+def finish_publishing(spark: SparkSession, table_path: str, staging_root: str) -> int:
+    """Publish again what a stopped merge had staged in full; returns how many merges that were.
+
+    Publishing replaces whole months, so doing it twice is the same as once. A finished folder is marked,
+    not removed, as another run made it. One job at a time may write to a table.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{_staging_of(table_path, staging_root)}-*/months/_SUCCESS")
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = 0
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath().getParent().getParent()
+        done = spark._jvm.org.apache.hadoop.fs.Path(folder, "published")
+        if fs.exists(done):
+            continue
+        months = f"{folder}/months"
+        publish_months(spark, table_path, months, spark.read.parquet(f"{folder}/won").drop("_replaces", "_old_ym").schema,
+                       _touched_months(spark, str(folder)))
+        fs.create(done).close()
+        found += 1
+    return found
+
+
 def publish_months(spark: SparkSession, table_path: str, months_path: str, schema: StructType,
                    months: list[str | None]) -> None:
     """Replace the listed months of a ``ym``-partitioned table with the staged content.

@@ -11,7 +11,8 @@ watermark, and a row for an old month simply makes that month touched.
 A run uses ``trigger(availableNow=True)``: it processes what has landed and
 stops, runs no batch when nothing is new, and a restart resumes from the
 checkpoint. ``foreachBatch`` is at-least-once, so every applied batch id is
-recorded next to the table and a replayed batch is skipped.
+recorded next to the table and a replayed batch is skipped. A first run over a
+long history merges it a few loads at a time, so no merge has to hold it all.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from cardledger.operators.upsert import NEWER_WINS, merge_into, publish_months, read_partitioned, remove_staging
+from cardledger.operators.upsert import NEWER_WINS, in_months, merge_into, publish_months, read_partitioned, remove_staging
 from cardledger.plans.staging import Collection, stage
 
 BRONZE_SCHEMA = StructType([
@@ -35,6 +36,7 @@ BRONZE_SCHEMA = StructType([
 ])
 COMMITS_SCHEMA = StructType([StructField("stream", StringType()), StructField("batch_id", LongType())])
 TOUCHED_SCHEMA = StructType([*COMMITS_SCHEMA.fields, StructField("ym", StringType())])
+LINES_PER_MERGE = 200_000_000
 
 
 def stream_identity(spark: SparkSession, checkpoint: str) -> str:
@@ -48,8 +50,26 @@ def is_applied(spark: SparkSession, table_path: str, stream: str, batch_id: int)
     return not commits.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty()
 
 
+def load_groups(batch: DataFrame, limit: int) -> list[DataFrame]:
+    """Cut a batch into runs of whole loads, in load order, of at most ``limit`` lines (or one load).
+
+    Loads are never split: which of a load's rows counts is decided over all of them.
+    """
+    loads = batch.groupBy(F.unix_micros("loaded_at").alias("m")).count().orderBy("m").collect()
+    groups, size = [], limit
+    for r in loads:
+        if size + r["count"] > limit:
+            groups.append([r["m"], r["m"]])
+            size = 0
+        groups[-1][1] = r["m"]
+        size += r["count"]
+    if len(groups) == 1:
+        return [batch]
+    return [batch.where(F.col("loaded_at").between(F.timestamp_micros(F.lit(a)), F.timestamp_micros(F.lit(b)))) for a, b in groups]
+
+
 def merge_batch_fn(table_path: str, staging_root: str, spec: Collection, checkpoint: str, policy: str = NEWER_WINS,
-                   on_touched: Callable[[SparkSession, list], None] | None = None):
+                   on_touched: Callable[[SparkSession, list], None] | None = None, lines_per_merge: int = LINES_PER_MERGE):
     """The ``foreachBatch`` callback: type the new bronze lines and merge them into silver.
 
     The months a batch touches are noted before silver changes. A batch that is repeated after a
@@ -66,13 +86,15 @@ def merge_batch_fn(table_path: str, staging_root: str, spec: Collection, checkpo
             rows = [(stream, batch_id, m) for m in months]
             spark.createDataFrame(rows, TOUCHED_SCHEMA).write.mode("append").parquet(f"{table_path}_touched")
 
-        if not batch.isEmpty():
+        groups = load_groups(batch, lines_per_merge)
+        if groups:
             noted = read_partitioned(spark, f"{table_path}_touched", TOUCHED_SCHEMA)
             before = noted.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).select("ym").distinct()
             months = {r["ym"] for r in before.collect()}
-            typed = stage(batch, spec, keep_lineage=True)
-            months |= set(merge_into(spark, table_path, staging_root, typed, spec.key, spec.version, spec.columns, policy,
-                                     note if on_touched is not None else None))
+            for group in groups:
+                typed = stage(group, spec, keep_lineage=True)
+                months |= set(merge_into(spark, table_path, staging_root, typed, spec.key, spec.version, spec.columns, policy,
+                                         note if on_touched is not None else None))
             if on_touched is not None and months:
                 on_touched(spark, list(months))
         spark.createDataFrame([(stream, batch_id)], COMMITS_SCHEMA).write.mode("append").parquet(f"{table_path}_commits")
@@ -82,11 +104,13 @@ def merge_batch_fn(table_path: str, staging_root: str, spec: Collection, checkpo
 
 def run_merge_stream(spark: SparkSession, bronze_path: str, table_path: str, checkpoint: str, staging_root: str,
                      spec: Collection, policy: str = NEWER_WINS,
-                     on_touched: Callable[[SparkSession, list], None] | None = None) -> None:
+                     on_touched: Callable[[SparkSession, list], None] | None = None,
+                     lines_per_merge: int = LINES_PER_MERGE) -> None:
     """Consume every bronze line not yet merged, then stop (restartable from ``checkpoint``)."""
     source = spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_path)
     query = (
-        source.writeStream.foreachBatch(merge_batch_fn(table_path, staging_root, spec, checkpoint, policy, on_touched))
+        source.writeStream.foreachBatch(merge_batch_fn(table_path, staging_root, spec, checkpoint, policy, on_touched,
+                                                       lines_per_merge))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -104,10 +128,7 @@ def refresh_gold_months(gold_path: str, silver_path: str, silver_schema: StructT
 
     def refresh(spark: SparkSession, months: list) -> None:
         silver = read_partitioned(spark, silver_path, silver_schema)
-        cond = F.col("ym").isin([m for m in months if m is not None])
-        if None in months:
-            cond = cond | F.col("ym").isNull()
-        fresh = mart(silver.where(cond))
+        fresh = mart(silver.where(in_months(months)))
         staged = f"{staging_root}/gold-{uuid.uuid4().hex[:12]}"
         fresh.write.mode("overwrite").partitionBy("ym").parquet(staged)
         schema = StructType([f for f in fresh.schema.fields])

@@ -6,11 +6,13 @@ import gzip
 import json
 import os
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardledger.jobs import build, daily, ingest, replay
+from cardledger.operators import upsert
 from cardledger.operators.upsert import LATEST_WINS, NEWER_WINS, merge_into
 from cardledger.operators.versions import latest_load_wins
 from cardledger.plans.staging import TRANSACTIONS, stage
@@ -67,10 +69,13 @@ def test_incremental_null_keys_equal_a_rebuild(spark):
     assert sorted(r["v"] for r in spark.read.parquet(f"{root}/t").collect()) == sorted(r["v"] for r in want.collect()) == [20, 22]
 
 
+def mock_key(n):
+    return base64.b64encode(n.to_bytes(16, "big")).decode()
+
+
 def line(n, quantity=1, updated="2026-02-10T01:00:00Z"):
     """A made-up receipt line."""
-    key = base64.b64encode(n.to_bytes(16, "big")).decode()
-    return json.dumps({"_id": {"$binary": {"base64": key, "subType": "04"}}, "transaction_id": n, "item_index": 1, "unit_price": 100,
+    return json.dumps({"_id": {"$binary": {"base64": mock_key(n), "subType": "04"}}, "transaction_id": n, "item_index": 1, "unit_price": 100,
                        "quantity": quantity, "card_number": "c", "transaction_date": {"$date": "2026-02-09T03:00:00Z"},
                        "updated_at": {"$date": updated}})
 
@@ -90,6 +95,73 @@ def test_every_load_is_merged_whatever_its_date(spark, late_feed):
     assert replay.run_incremental_transactions(spark, late_feed).count() == 3
 
 
+@pytest.fixture()
+def keyless_bronze(spark):
+    """Bronze with three loads, each with a keyed line and two equal lines without a key."""
+    state = daily.PipelineState(new_work_dir(spark, "test-keyless"))
+    keyless = json.dumps({**json.loads(line(9)), "_id": None})
+    rows = [(f"f{d}", n, text, dt.date(2026, 2, d), ts(f"2026-02-{d}T16:00:00Z"))
+            for d in (10, 11, 12) for n, text in enumerate([line(1, d, f"2026-02-{d}T02:00:00Z"), keyless, keyless], 1)]
+    spark.createDataFrame(rows, merge.BRONZE_SCHEMA).write.partitionBy("load_date").parquet(f"{state.bronze}/transactions")
+    return state
+
+
+def silver_rows(spark, state):
+    return sorted((r["_id_str"] or "", r["quantity"], r["loaded_at"]) for r in spark.read.parquet(state.silver("transactions")).collect())
+
+
+def merge_all(spark, state, checkpoint="one", **options):
+    merge.run_merge_stream(spark, f"{state.bronze}/transactions", state.silver("transactions"), state.checkpoint(checkpoint),
+                           state.staging, TRANSACTIONS, **options)
+
+
+def test_merging_again_adds_rows_without_a_key_once(spark, keyless_bronze, monkeypatch):
+    publish = upsert.publish_months
+
+    def stop(*args):
+        publish(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(upsert, "publish_months", stop)
+    with pytest.raises(Exception, match="stopped"):
+        merge_all(spark, keyless_bronze)
+    monkeypatch.undo()
+    merge_all(spark, keyless_bronze)
+    rows = silver_rows(spark, keyless_bronze)
+    assert len(rows) == 7 and rows[-1][1] == 12
+    merge_all(spark, keyless_bronze, "two")  # a new checkpoint hands out every line again
+    assert silver_rows(spark, keyless_bronze) == rows
+
+
+def test_a_stop_while_publishing_is_made_good(spark, keyless_bronze, monkeypatch):
+    merge_all(spark, keyless_bronze)
+    rows = silver_rows(spark, keyless_bronze)
+    more = [("f13", n, line(n, 5, "2026-03-01T02:00:00Z"), dt.date(2026, 2, 13), ts("2026-02-13T16:00:00Z")) for n in (1, 2)]
+    spark.createDataFrame(more, merge.BRONZE_SCHEMA).write.mode("append").partitionBy("load_date").parquet(f"{keyless_bronze.bronze}/transactions")
+
+    def lose(spark, table_path, *_):  # as a stop after the old month is deleted and before the new one is in place
+        shutil.rmtree(f"{table_path}/ym=202602".removeprefix("file:"))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(upsert, "publish_months", lose)
+    with pytest.raises(Exception, match="stopped"):
+        merge_all(spark, keyless_bronze)
+    monkeypatch.undo()
+    merge_all(spark, keyless_bronze)
+    assert [r[:2] for r in silver_rows(spark, keyless_bronze)] == [r[:2] for r in rows[:-1]] + [(rows[-1][0], 5), (mock_key(2), 5)]
+    assert upsert.finish_publishing(spark, keyless_bronze.silver("transactions"), keyless_bronze.staging) == 0
+
+
+def test_a_long_history_is_merged_a_few_loads_at_a_time(spark, keyless_bronze, monkeypatch):
+    sizes, whole = [], merge.merge_into
+    monkeypatch.setattr(merge, "merge_into", lambda spark, table, staging, batch, *rest: (
+        sizes.append(batch.count()), whole(spark, table, staging, batch, *rest))[1])
+    merge_all(spark, keyless_bronze, lines_per_merge=6)
+    assert sizes == [6, 3]
+    rows = silver_rows(spark, keyless_bronze)
+    assert len(rows) == 7 and rows[-1][1] == 12
+
+
 def test_a_stop_before_the_gold_refresh_is_made_good(spark, late_feed):
     state = daily.PipelineState(new_work_dir(spark, "test-stop"))
     bronze, silver = f"{state.bronze}/transactions", state.silver("transactions")
