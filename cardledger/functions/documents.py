@@ -132,15 +132,14 @@ def is_one_object(raw: Column | str) -> Column:
     """True when the text is exactly one JSON object (whitespace around it allowed).
 
     Spark's JSON parsers stop after the first value and ignore what follows, so
-    trailing text is detected by parsing the line twice more, wrapped once as an
-    array element and once as an object member: any trailing text breaks at
-    least one of the two (or turns the array into more than one element).
+    the line is parsed twice, wrapped once as an array element and once as an
+    object member: any trailing text breaks at least one of the two (or turns
+    the array into more than one element).
     ``try_parse_json`` also rejects a key repeated within one object.
     """
     r = _col(raw)
     return F.coalesce(
         r.rlike(r"^[ \t\r\n]*\{")
-        & F.try_parse_json(r).isNotNull()
         & (F.json_array_length(F.concat(F.lit("["), r, F.lit("]"))) == 1)
         & F.try_parse_json(F.concat(F.lit('{"x":'), r, F.lit("}"))).isNotNull(),
         F.lit(False),

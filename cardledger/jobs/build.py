@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.jobs.daily import PipelineState, silver_schema
+from cardledger.jobs.ingest import define_staging_view, replace_table
 from cardledger.operators.upsert import LATEST_WINS, merge_into, read_partitioned
 from cardledger.operators.versions import latest_load_wins
 from cardledger.plans.history import HISTORY_COLUMNS, apply_dump, member_per_dump
@@ -136,13 +137,12 @@ def run_model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_build(spark, tables_dir)
 
 
-def build_models(spark: SparkSession, tables_dir: str, bronze: dict[str, DataFrame], state: PipelineState,
+def build_models(spark: SparkSession, bronze: dict[str, DataFrame], state: PipelineState,
                  full_refresh: bool = False) -> DataFrame:
     """Bring the staging tables and marts up to date with bronze; ``table_name, row_count`` of each.
 
-    Staged members are a view, so they always show the current dump; the other tables are stored.
+    Staged members are the view ``stg_members``, which always shows the current dump; the other tables are stored.
     """
-    stage_members(latest_valid_attempt(read_feed(spark, tables_dir, "members"))).createOrReplaceTempView("stg_members")
     tables = {"members": spark.table("stg_members")}
     for spec in (TRANSACTIONS, DAILY_MEMBER_SUMMARY):
         tables[spec.name] = incremental_model(spark, bronze[spec.name], spec, state.silver(spec.name), state.staging,
@@ -162,8 +162,10 @@ def run_model_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     state = PipelineState(new_work_dir(spark, "model_full_refresh"))
     feeds = {c.name: read_feed(spark, tables_dir, c.name) for c in (TRANSACTIONS, DAILY_MEMBER_SUMMARY)}
-    build_models(spark, tables_dir, {c: latest_valid_attempt(feed) for c, feed in feeds.items()}, state)
+    replace_table(spark, state.bronze, "members", latest_valid_attempt(read_feed(spark, tables_dir, "members")))
+    define_staging_view(spark, state.bronze, MEMBERS, "stg_members")
+    build_models(spark, {c: latest_valid_attempt(feed) for c, feed in feeds.items()}, state)
     bronze = {c: bronze_lines(feed) for c, feed in feeds.items()}
-    before = build_models(spark, tables_dir, bronze, state).withColumnRenamed("row_count", "rows_before").checkpoint()
-    after = build_models(spark, tables_dir, bronze, state, full_refresh=True).withColumnRenamed("row_count", "rows_after")
+    before = build_models(spark, bronze, state).withColumnRenamed("row_count", "rows_before").checkpoint()
+    after = build_models(spark, bronze, state, full_refresh=True).withColumnRenamed("row_count", "rows_after")
     return before.join(after, "table_name")

@@ -15,11 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.functions.documents import is_blank
 from cardledger.jobs.build import incremental_model
 from cardledger.jobs.daily import PipelineState, read_gold, silver_schema
+from cardledger.jobs.ingest import define_staging_view, replace_table
 from cardledger.operators.upsert import read_partitioned
 from cardledger.plans.marts import monthly_active_members, monthly_sales_summary
-from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, TRANSACTIONS, Collection
+from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, MEMBERS, TRANSACTIONS, Collection
 from cardledger.session import new_work_dir
 from cardledger.sources.feeds import attempt_summary, read_feed
 from cardledger.streaming.merge import BRONZE_SCHEMA, load_month_counts, refresh_gold_months, run_merge_stream
@@ -113,6 +115,24 @@ def replay_merge(spark: SparkSession, tables_dir: str, spec: Collection, state:
             after_day(day)
 
 
+def run_live_member_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What one view of the staged members shows after each recorded dump is loaded.
+
+    The view is defined before anything is loaded. A rejected dump leaves bronze, and so the view, as it was.
+    """
+    state = PipelineState(new_work_dir(spark, "live_member_view"))
+    define_staging_view(spark, state.bronze, MEMBERS, "stg_members")
+    shown = []
+    for a in feed_attempts(spark, tables_dir, "members"):
+        if a.valid:
+            lines = attempt_lines(spark, tables_dir, a).where(~is_blank("raw_data"))
+            replace_table(spark, state.bronze, "members", lines)
+        r = spark.table("stg_members").agg(F.count("*"), F.count_if("is_active"), F.max(F.unix_micros("updated_at"))).first()
+        shown.append((a.source_file, a.loaded_at_micros, *r))
+    rows = spark.createDataFrame(shown, "source_file string, loaded_at long, member_rows long, active_members long, latest_update long")
+    return rows.withColumns({c: F.timestamp_micros(c) for c in ("loaded_at", "latest_update")})
+
+
 def _silver(spark: SparkSession, state: PipelineState, spec: Collection) -> DataFrame:
     return read_partitioned(spark, state.silver(spec.name), silver_schema(spark, spec)).select(*spec.columns)
 

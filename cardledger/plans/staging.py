@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions.documents import binary_id, document_instant, extended_date, field, integer, number_long
-from cardledger.functions.periods import period_keys
+from cardledger.functions.documents import ISO_INSTANT_PATTERN, binary_id, document_instant, extended_date, field, integer, number_long
+from cardledger.functions.periods import BUSINESS_UTC_OFFSET_HOURS, period_keys
 from cardledger.sources.feeds import bronze_lines, latest_valid_attempt, read_feed
 
 
@@ -172,6 +172,40 @@ def stage(bronze: DataFrame, spec: Collection, keep_lineage: bool = False) -> Da
     return typed.select(*spec.columns, *extra)
 
 
+# How each kind of field reads as SQL; ``{at}`` is the path of its key and ``{date}`` that of its ``$date``.
+_SQL_OF_KIND = {
+    "string": "variant_get(doc, '{at}', 'string')",
+    "long": "cast(variant_get(doc, '{at}', 'decimal(38,0)') as bigint)",
+    "bool": "variant_get(doc, '{at}', 'boolean')",
+    "double": "variant_get(doc, '{at}', 'double')",
+    "binary_id": "variant_get(doc, '{at}.$binary.base64', 'string')",
+    "number_long": "variant_get(doc, '{at}.$numberLong', 'bigint')",
+    "date": """CASE WHEN schema_of_variant({date}) = 'STRING'
+        THEN to_timestamp(regexp_replace(variant_get({date}, '$', 'string'), '(?<!Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', 'Z'), "{iso}")
+        ELSE timestamp_millis(cast(coalesce(try_variant_get({date}, '$.$numberLong', 'decimal(38,0)'),
+                                            variant_get({date}, '$', 'decimal(38,0)')) as bigint)) END""",
+}
+
+
+def staging_sql(spec: Collection, bronze: str) -> str:
+    """:func:`stage` as a SQL query over ``bronze``, a table or subquery, for use in a view.
+
+    Spark reads the files behind a view defined by a query anew each time, but those behind a view
+    defined by a DataFrame only once.
+    """
+    def read(f: Field) -> str:
+        at = f"$.{f.key or f.name}"
+        return _SQL_OF_KIND[f.kind].format(at=at, date=f"try_variant_get(doc, '{at}.$date', 'variant')", iso=ISO_INSTANT_PATTERN)
+
+    fields = ",\n    ".join(f"{read(f)} AS `{f.name}`" for f in spec.fields)
+    day = (f"date_from_unix_date(cast(floor((unix_micros({spec.period_field}) + {BUSINESS_UTC_OFFSET_HOURS} * 3600000000)"
+           " / 86400000000D) as int))")
+    return f"""SELECT {", ".join(f"`{c}`" for c in spec.columns)}
+FROM (SELECT *, date_format({day}, 'yyyyMM') AS ym, date_format({day}, 'yyyyMMdd') AS ymd
+  FROM (SELECT {fields}, load_date, loaded_at
+    FROM (SELECT parse_json(raw_data) AS doc, load_date, loaded_at FROM {bronze})))"""
+
+
 def stage_by_rule(bronze: DataFrame, spec: Collection) -> DataFrame:
     """:func:`stage` with lineage, every date and period key coming from ``document_instant``."""
     doc = F.parse_json("raw_data")
