@@ -2,7 +2,8 @@
 
 Order follows the model graph: staging models, then their tests; the member
 snapshot; then each mart, but only when no error-level test failed on a model
-it depends on; then the mart's own tests. Warnings never stop anything.
+it depends on; then the mart's own tests. Warnings never stop anything. Models
+that don't depend on each other are built at the same time.
 The build returns one report row per node it ran or skipped.
 """
 
@@ -10,9 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardledger.jobs.daily import PipelineState, silver_schema
 from cardledger.jobs.ingest import define_staging_view, replace_table
@@ -24,7 +29,9 @@ from cardledger.plans.quality import DEFAULT_AS_OF, declared_tests, row_counts,
 from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, MEMBERS, TRANSACTIONS, stage, stage_members
 from cardledger.session import new_work_dir
 from cardledger.sources.feeds import bronze_lines, latest_valid_attempt, read_feed
+from cardledger.streaming.merge import BRONZE_SCHEMA
 
+BUILD_THREADS = 4
 MART_PARENTS = {
     "monthly_active_members": ("daily_member_summary",),
     "monthly_sales_summary": ("transactions",),
@@ -53,33 +60,49 @@ def incremental_model(spark: SparkSession, bronze: DataFrame, spec, table_path:
     return read_partitioned(spark, table_path, schema).select(*spec.columns)
 
 
-def snapshot_members(spark: SparkSession, history_root: str, dump: DataFrame) -> str:
-    """Apply one typed member dump to the stored history; returns the new history version's path.
+def snapshot_members(spark: SparkSession, history_root: str, dump: DataFrame) -> None:
+    """Apply one typed member dump to the stored history.
 
-    Each run writes a new version folder and never rewrites the one it reads.
+    Each run writes a folder with the open versions of all members and those that it closed. Only open
+    versions are read and written again, so a version closed once stays in its file for good.
     """
-    versions = f"{history_root}/versions"
-    current = _latest_history(spark, history_root)
-    if current is None:
-        schema = stage_members(spark.createDataFrame([], "source_file string, line_no bigint, raw_data string, "
-                                                            "load_date date, loaded_at timestamp")).schema
-        empty = spark.createDataFrame([], schema).select(
-            *MEMBERS.columns, F.lit(None).cast("string").alias("scd_id"),
-            *[F.lit(None).cast("timestamp").alias(c) for c in ("scd_updated_at", "valid_from", "valid_to")])
-        history = empty
+    versions = _history_versions(spark, history_root)
+    if versions:
+        open_rows = _read_versions(spark, [f"{versions[-1]}/is_open=true"])
     else:
-        history = spark.read.parquet(current)
+        open_rows = spark.createDataFrame([], _history_schema(spark))
     one_per_member = member_per_dump(dump).select(*MEMBERS.columns)
-    out = f"{versions}/v-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:6]}"
-    apply_dump(history, one_per_member).select(*HISTORY_COLUMNS).write.parquet(out)
-    return out
+    out = f"{history_root}/versions/v-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    (apply_dump(open_rows, one_per_member).select(*HISTORY_COLUMNS, F.col("valid_to").isNull().alias("is_open"))
+     .write.partitionBy("is_open").parquet(out))
 
 
-def _latest_history(spark: SparkSession, history_root: str) -> str | None:
-    """The newest history version whose write was completed."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{history_root}/versions/v-*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+def _history_schema(spark: SparkSession) -> StructType:
+    members = stage_members(spark.createDataFrame([], BRONZE_SCHEMA))
+    return members.select(*MEMBERS.columns, F.lit("").alias("scd_id"), *[F.current_timestamp().alias(c) for c in HISTORY_COLUMNS[-3:]]).schema
+
+
+def _history_versions(spark: SparkSession, history_root: str) -> list[str]:
+    """The runs whose write was completed, oldest first."""
+    return sorted(p.rpartition("/")[0] for p in _found(spark, f"{history_root}/versions/v-*/_SUCCESS"))
+
+
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [f.getPath().toString() for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []]
+
+
+def _read_versions(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """History rows of the folders that exist (a run without such rows has none)."""
+    there = [f for f in folders if _found(spark, f)]
+    schema = _history_schema(spark)
+    return spark.read.schema(schema).parquet(*there) if there else spark.createDataFrame([], schema)
+
+
+def read_history(spark: SparkSession, history_root: str) -> DataFrame:
+    """The stored Type 2 history: what every run closed and what the latest left open."""
+    versions = _history_versions(spark, history_root)
+    return _read_versions(spark, [f"{v}/is_open=false" for v in versions] + [f"{v}/is_open=true" for v in versions[-1:]])
 
 
 def run_member_snapshot(spark: SparkSession, tables_dir: str, history_root: str | None = None) -> DataFrame:
@@ -88,11 +111,16 @@ def run_member_snapshot(spark: SparkSession, tables_dir: str, history_root: str
     typed = stage(bronze_lines(read_feed(spark, tables_dir, "members")), MEMBERS, keep_lineage=True)
     dumps = typed.select(F.unix_micros("_loaded_at").alias("m"), "_source_file").distinct() \
         .orderBy("m", "_source_file").collect()
-    path = None
     for d in dumps:
-        one = typed.where((F.unix_micros("_loaded_at") == F.lit(d["m"])) & (F.col("_source_file") == d["_source_file"]))
-        path = snapshot_members(spark, root, one)
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+        one = typed.where((F.col("_loaded_at") == F.timestamp_micros(F.lit(d["m"]))) & (F.col("_source_file") == d["_source_file"]))
+        snapshot_members(spark, root, one)
+    return read_history(spark, root).select(*HISTORY_COLUMNS)
+
+
+def side_by_side(*steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other at the same time; their results in order. An error in one is raised."""
+    with ThreadPoolExecutor(BUILD_THREADS) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(step)) for step in steps]]
 
 
 def run_build(spark: SparkSession, tables_dir: str, state: PipelineState | None = None,
@@ -102,33 +130,36 @@ def run_build(spark: SparkSession, tables_dir: str, state: PipelineState | None
     ``full_refresh`` rebuilds the incremental tables from all of bronze.
     """
     state = state or PipelineState(new_work_dir(spark, "model_build"))
-    report: list[tuple[str, str, str, int]] = []
-    members_feed = read_feed(spark, tables_dir, "members")
-    tables = {"members": stage_members(latest_valid_attempt(members_feed)).checkpoint()}
-    report.append(("members", "model", "success", tables["members"].count()))
-    for spec in (TRANSACTIONS, DAILY_MEMBER_SUMMARY):
+
+    def append_loaded(spec) -> DataFrame:
         bronze = bronze_lines(read_feed(spark, tables_dir, spec.name))
-        t = incremental_model(spark, bronze, spec, state.silver(spec.name), state.staging, full_refresh)
-        tables[spec.name] = t
-        report.append((spec.name, "model", "success", t.count()))
+        return incremental_model(spark, bronze, spec, state.silver(spec.name), state.staging, full_refresh)
+
+    *staging, history = side_by_side(
+        lambda: stage_members(latest_valid_attempt(read_feed(spark, tables_dir, "members"))).checkpoint(),
+        lambda: append_loaded(TRANSACTIONS), lambda: append_loaded(DAILY_MEMBER_SUMMARY),
+        lambda: run_member_snapshot(spark, tables_dir, state.p("snapshots", "members")))
+    tables = dict(zip(("members", TRANSACTIONS.name, DAILY_MEMBER_SUMMARY.name), staging))
     tests = declared_tests()
-    staging_tests = [t for t in tests if t.table_name in tables]
-    results = run_tests(staging_tests, tables, as_of).collect()
-    failed_error = {r["table_name"] for r in results if r["status"] == "error"}
-    report += [(f"{r['test']}:{r['table_name']}.{r['column_name']}", "test", r["status"], r["failures"])
-               for r in results]
-    history = run_member_snapshot(spark, tables_dir, state.p("snapshots", "members"))
-    report.append(("member_snapshot", "snapshot", "success", history.count()))
-    for mart, parents in MART_PARENTS.items():
-        if failed_error.intersection(parents):
-            report.append((mart, "model", "skipped", 0))
-            continue
-        df = MARTS[mart](tables)
-        df.write.mode("overwrite").parquet(state.gold(mart))
+
+    def tested(names: list[str]) -> list[tuple[str, str, str, int]]:
+        found = run_tests([t for t in tests if t.table_name in names], tables, as_of).collect()
+        failed.update(r["table_name"] for r in found if r["status"] == "error")
+        return [(f"{r['test']}:{r['table_name']}.{r['column_name']}", "test", r["status"], r["failures"]) for r in found]
+
+    def built(mart: str) -> list[tuple[str, str, str, int]]:
+        if failed.intersection(MART_PARENTS[mart]):
+            return [(mart, "model", "skipped", 0)]
+        MARTS[mart](tables).write.mode("overwrite").parquet(state.gold(mart))
         tables[mart] = spark.read.parquet(state.gold(mart))
-        report.append((mart, "model", "success", tables[mart].count()))
-        for r in run_tests([t for t in tests if t.table_name == mart], tables, as_of).collect():
-            report.append((f"{r['test']}:{r['table_name']}.{r['column_name']}", "test", r["status"], r["failures"]))
+        return [(mart, "model", "success", tables[mart].count()), *tested([mart])]
+
+    failed: set[str] = set()
+    report = [(name, "model", "success", df.count()) for name, df in tables.items()]
+    report += tested(list(tables))
+    report.append(("member_snapshot", "snapshot", "success", history.count()))
+    for rows in side_by_side(*[lambda mart=mart: built(mart) for mart in MART_PARENTS]):
+        report += rows
     return spark.createDataFrame(report, "node string, kind string, status string, detail bigint")
 
 

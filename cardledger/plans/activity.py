@@ -109,7 +109,8 @@ def run_member_activity_model(spark: SparkSession, tables_dir: str) -> DataFrame
     """Activity scores of held-out members from a model trained on the others."""
     typed = stage(latest_valid_attempt(read_feed(spark, tables_dir, "members")), MEMBERS, keep_lineage=True)
     labels = member_labels(typed)
-    features = member_features(labels, current_summaries(spark, tables_dir), current_transactions(spark, tables_dir))
+    summaries = current_summaries(spark, tables_dir, ["member_id", "summary_date", "has_purchased", "visit_count"])
+    features = member_features(labels, summaries, current_transactions(spark, tables_dir, ["card_number", "transaction_date"]))
     labelled = (
         features.join(labels.select("member_id", F.col("is_active").cast("double").alias("label")), "member_id")
         .withColumn("held_out", is_held_out())

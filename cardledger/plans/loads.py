@@ -17,6 +17,7 @@ from cardledger.functions.documents import is_blank
 from cardledger.operators.upsert import upsert_latest, upsert_newer
 from cardledger.operators.versions import batch_best, latest_load_wins, newer_wins
 from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, TRANSACTIONS, staged
+from cardledger.session import new_work_dir, stored
 from cardledger.sources.feeds import COLLECTIONS, attempt_summary, bronze_lines, read_feed
 
 LOAD_TYPES = {"members": "FULL", "transactions": "DAILY", "daily_member_summary": "DAILY"}
@@ -147,19 +148,22 @@ def run_load_attempt_inventory(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_load_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The load log: one row per attempt with its outcome."""
+    """The load log: one row per attempt with its outcome, appended to a log table and read from there."""
     out = None
     for c in COLLECTIONS:
         part = load_log_rows(read_feed(spark, tables_dir, c), c)
         out = part if out is None else out.unionByName(part)
-    return out
+    return stored(out, new_work_dir(spark, "load-log"), "append")
 
 
 def run_reject_malformed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attempts a strict parse rejects."""
-    out = None
+    """Attempts a strict parse rejects; their lines are copied to a quarantine folder and the attempts logged as failed."""
+    out, folder = None, new_work_dir(spark, "rejected-files")
     for c in COLLECTIONS:
-        part = rejected_attempts(read_feed(spark, tables_dir, c), c)
+        feed = read_feed(spark, tables_dir, c)
+        part = stored(rejected_attempts(feed, c), f"{folder}/attempts/{c}")
+        feed.join(F.broadcast(part), ["source_file", "loaded_at"], "left_semi").write.parquet(f"{folder}/quarantine/{c}")
+        load_log_rows(feed, c).where("status = 'FAILED'").write.mode("append").parquet(f"{folder}/load_log")
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardledger.plans.silver import current_summaries, current_transactions
 from cardledger.plans.staging import current_members
+from cardledger.session import new_work_dir, stored
 
 # Japanese column labels of the native-path gold tables, by English column name.
 GOLD_LABELS = {
@@ -96,20 +97,22 @@ def preview(mart: DataFrame, n: int = 10) -> DataFrame:
 
 
 def run_monthly_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold monthly sales over the merged transactions."""
+    """Gold monthly sales over the merged transactions, written as the gold table and read back."""
     cols = ["ym", "card_number", "unit_price", "quantity"]
-    return monthly_sales_summary(current_transactions(spark, tables_dir, cols))
+    return stored(monthly_sales_summary(current_transactions(spark, tables_dir, cols)), new_work_dir(spark, "gold-monthly-sales"))
 
 
 def run_monthly_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold monthly active members over the merged summaries."""
-    return monthly_active_members(current_summaries(spark, tables_dir, ["ym", "member_id", "has_purchased"]))
+    """Gold monthly active members over the merged summaries, written as the gold table and read back."""
+    summaries = current_summaries(spark, tables_dir, ["ym", "member_id", "has_purchased"])
+    return stored(monthly_active_members(summaries), new_work_dir(spark, "gold-monthly-active-members"))
 
 
 def run_member_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold per-member day counts: merged summaries joined to the latest member dump."""
+    """Gold per-member day counts (merged summaries joined to the latest member dump), written and read back."""
     summaries = current_summaries(spark, tables_dir, ["member_id", "has_purchased", "has_returned"])
-    return member_purchase_summary(summaries, current_members(spark, tables_dir))
+    return stored(member_purchase_summary(summaries, current_members(spark, tables_dir)),
+                  new_work_dir(spark, "gold-member-purchases"))
 
 
 def run_native_gold_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from cardledger.plans.staging import (
     stage_by_rule,
     staged,
 )
+from cardledger.session import new_work_dir, stored
 from cardledger.sources.feeds import COLLECTIONS, bronze_lines, latest_valid_attempt, read_feed
 
 UTC = dt.timezone.utc
@@ -35,6 +36,8 @@ ACCEPTED_RANKS = ("REGULAR", "SILVER", "GOLD", "PLATINUM")
 # Source freshness thresholds, hours.
 WARN_AFTER_HOURS = 36
 ERROR_AFTER_HOURS = 48
+# Key buckets whose checksums are compared before any rows are.
+BUCKETS = 1 << 14
 
 
 def ts_literal(t: dt.datetime) -> Column:
@@ -183,21 +186,48 @@ def source_freshness(bronze_tables: dict[str, DataFrame], as_of: dt.datetime,
     )
 
 
-def reconcile(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Row-for-row comparison of two versions of each table (NULLs equal, with multiplicity)."""
+def differing_rows(left: DataFrame, right: DataFrame, key: str, buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """The rows of both tables whose key bucket has another checksum on the other side.
+
+    Each task reduces its rows to one count and sum of hashes per bucket, so tables that agree are
+    never shuffled. All rows of a key are in one bucket.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+
+    def sums(df: DataFrame, side: str) -> DataFrame:
+        row = F.xxhash64(*df.columns)  # skips NULLs, so their places are hashed too
+        nulls = F.xxhash64(*[F.col(c).isNull() for c in df.columns])
+        total = F.struct(F.count("*"), F.sum(row.cast("decimal(38,0)")), F.sum(F.xxhash64(row, nulls).cast("decimal(38,0)")))
+        return df.groupBy(bucket.alias("bucket")).agg(total.alias(side))
+
+    changed = (sums(left, "l").join(sums(right, "r"), "bucket", "full_outer")
+               .where(~F.col("l").eqNullSafe(F.col("r"))).select("bucket").checkpoint())
+    return tuple(df.withColumn("bucket", bucket).join(changed, "bucket", "left_semi").drop("bucket") for df in (left, right))
+
+
+def reconcile(pairs: dict[str, tuple[DataFrame, DataFrame]], keys: dict[str, str] | None = None) -> DataFrame:
+    """Row-for-row comparison of two versions of each table (NULLs equal, with multiplicity).
+
+    For stored tables with a key in ``keys``, only rows in buckets with different checksums are compared.
+    """
     out = None
     for name, (native, model) in pairs.items():
         cols = native.columns
-        sides = (native.select(*cols, F.lit(1).alias("_n"), F.lit(0).alias("_m"))
-                 .unionByName(model.select(*cols, F.lit(0).alias("_n"), F.lit(1).alias("_m"))))
+        model, key = model.select(*cols), (keys or {}).get(name)
+        left, right = differing_rows(native, model, key) if key else (native, model)
+        sides = (left.select(*cols, F.lit(1).alias("_n"), F.lit(0).alias("_m"))
+                 .unionByName(right.select(*cols, F.lit(0).alias("_n"), F.lit(1).alias("_m"))))
         n, m = F.col("_ns"), F.col("_ms")
         part = (
             sides.groupBy(*cols).agg(F.sum("_n").alias("_ns"), F.sum("_m").alias("_ms"))
             .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name_) for c, name_ in (
                 (n, "native_rows"), (m, "model_rows"), (F.greatest(n - m, F.lit(0)), "only_native"),
                 (F.greatest(m - n, F.lit(0)), "only_model"))])
-            .select(F.lit(name).alias("table_name"), "native_rows", "model_rows", "only_native", "only_model")
         )
+        if key:  # counted over all rows, not only over those compared
+            part = part.drop("native_rows", "model_rows").crossJoin(native.agg(F.count("*").alias("native_rows"))) \
+                .crossJoin(model.agg(F.count("*").alias("model_rows")))
+        part = part.select(F.lit(name).alias("table_name"), "native_rows", "model_rows", "only_native", "only_model")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -311,11 +341,18 @@ def run_tests(tests: list[DataTest], tables: dict[str, DataFrame], as_of: dt.dat
     )
 
 
+# What the declared tests and the marts read of the two append-loaded tables.
+TESTED_COLUMNS = {
+    "transactions": ["_id_str", "transaction_date", "ym", "card_number", "unit_price", "quantity"],
+    "daily_member_summary": ["_id", "member_id", "summary_date", "ym", "has_purchased", "has_returned"],
+}
+
+
 def model_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Model-path staging tables and the marts computed from them."""
-    members = current_members(spark, tables_dir)
-    tx = model_transactions(spark, tables_dir)
-    dms = model_summaries(spark, tables_dir)
+    """Model-path staging tables, stored once, and the marts computed from them."""
+    members = current_members(spark, tables_dir).checkpoint()
+    tx = model_transactions(spark, tables_dir, TESTED_COLUMNS["transactions"]).checkpoint()
+    dms = model_summaries(spark, tables_dir, TESTED_COLUMNS["daily_member_summary"]).checkpoint()
     return {
         "members": members,
         "transactions": tx,
@@ -338,13 +375,13 @@ def bronze_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 # -- (spark, tables_dir) entry points -----------------------------------------
 
 def run_check_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze table sizes with ALERT/OK, as appended to the quality log."""
-    return check_row_counts(bronze_tables(spark, tables_dir), DEFAULT_AS_OF)
+    """Bronze table sizes with ALERT/OK, appended to a quality log and read from there."""
+    return stored(check_row_counts(bronze_tables(spark, tables_dir), DEFAULT_AS_OF), new_work_dir(spark, "quality-log"), "append")
 
 
 def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 32 declared tests over model-path staging tables and marts."""
-    tables = {name: df.checkpoint() for name, df in model_tables(spark, tables_dir).items()}
+    tables = {name: df.checkpoint() if name in MART_TESTS else df for name, df in model_tables(spark, tables_dir).items()}
     return run_tests(declared_tests(), tables, DEFAULT_AS_OF)
 
 
@@ -356,10 +393,12 @@ def run_source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_reconcile_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Native (newer wins) against model (latest load wins) silver tables, row for row."""
-    return reconcile({
+    pairs = {
         "transactions": (current_transactions(spark, tables_dir), model_transactions(spark, tables_dir)),
         "daily_member_summary": (current_summaries(spark, tables_dir), model_summaries(spark, tables_dir)),
-    })
+    }
+    stored = {name: tuple(df.checkpoint() for df in pair) for name, pair in pairs.items()}
+    return reconcile(stored, {"transactions": TRANSACTIONS.key, "daily_member_summary": DAILY_MEMBER_SUMMARY.key})
 
 
 def run_mart_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,31 +427,37 @@ def run_reconcile_date_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated keys in staged members and in the two merged silver tables."""
-    return duplicate_key_report(current_members(spark, tables_dir), current_transactions(spark, tables_dir),
-                                current_summaries(spark, tables_dir))
+    return duplicate_key_report(current_members(spark, tables_dir), current_transactions(spark, tables_dir, []),
+                                current_summaries(spark, tables_dir, []))
 
 
 def run_null_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows with a NULL in a never-NULL column, with their line identity."""
+    """Staged rows with a NULL in a never-NULL column, with their line identity; their lines go to a quarantine folder."""
     members = stage(latest_valid_attempt(read_feed(spark, tables_dir, "members")), MEMBERS, keep_lineage=True)
-    return null_key_report({
+    folder = new_work_dir(spark, "null-keys")
+    report = stored(null_key_report({
         "members": members,
         "transactions": staged(spark, tables_dir, TRANSACTIONS.name, keep_lineage=True),
         "daily_member_summary": staged(spark, tables_dir, DAILY_MEMBER_SUMMARY.name, keep_lineage=True),
-    })
+    }), f"{folder}/report")
+    for c in COLLECTIONS:
+        read_feed(spark, tables_dir, c).join(report.where(F.col("table_name") == c), ["source_file", "line_no", "loaded_at"],
+                                             "left_semi").write.parquet(f"{folder}/quarantine/{c}")
+    return report
 
 
 def run_accepted_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member ranks and flags outside their accepted lists."""
-    return accepted_values_report(current_members(spark, tables_dir), current_summaries(spark, tables_dir))
+    return accepted_values_report(current_members(spark, tables_dir),
+                                  current_summaries(spark, tables_dir, ["has_purchased", "has_returned"]))
 
 
 def run_orphan_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged summaries whose member is absent from the latest dump."""
-    return orphan_summary_report(current_summaries(spark, tables_dir), current_members(spark, tables_dir))
+    return orphan_summary_report(current_summaries(spark, tables_dir, ["member_id", "summary_date"]), current_members(spark, tables_dir))
 
 
 def run_future_dated_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged transactions dated after the default check time."""
-    return check_no_future_dates(current_transactions(spark, tables_dir), "transaction_date",
+    return check_no_future_dates(current_transactions(spark, tables_dir, ["transaction_date"]), "transaction_date",
                                  DEFAULT_AS_OF).select("_id_str", "transaction_date")

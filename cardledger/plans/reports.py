@@ -270,7 +270,8 @@ def run_card_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_member_spend_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases per member through card numbers of the latest member dump."""
-    return member_spend_join(current_transactions(spark, tables_dir), current_members(spark, tables_dir))
+    tx = current_transactions(spark, tables_dir, ["card_number", "transaction_id", "unit_price", "quantity"])
+    return member_spend_join(tx, current_members(spark, tables_dir))
 
 
 def run_cardless_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.operators.versions import latest_load_wins, newer_wins
 from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, TRANSACTIONS, Collection, staged
+from cardledger.session import new_work_dir, stored
 
 
 def _payload(spec: Collection, columns: list[str] | None) -> list[str]:
@@ -27,9 +28,9 @@ def _newer(spark: SparkSession, tables_dir: str, spec: Collection, columns: list
     return newer_wins(rows, spec.key, spec.version, _payload(spec, columns))
 
 
-def _latest(spark: SparkSession, tables_dir: str, spec: Collection) -> DataFrame:
+def _latest(spark: SparkSession, tables_dir: str, spec: Collection, columns: list[str] | None = None) -> DataFrame:
     rows = staged(spark, tables_dir, spec.name, keep_lineage=True)
-    return latest_load_wins(rows, spec.key, spec.version, spec.columns)
+    return latest_load_wins(rows, spec.key, spec.version, _payload(spec, columns))
 
 
 def current_transactions(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -47,19 +48,19 @@ def current_summaries(spark: SparkSession, tables_dir: str, columns: list[str] |
     return _newer(spark, tables_dir, DAILY_MEMBER_SUMMARY, columns)
 
 
-def model_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_transactions(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Receipt lines as the model path keeps them: the latest load wins."""
-    return _latest(spark, tables_dir, TRANSACTIONS)
+    return _latest(spark, tables_dir, TRANSACTIONS, columns)
 
 
-def model_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_summaries(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Member-day summaries as the model path keeps them: the latest load wins."""
-    return _latest(spark, tables_dir, DAILY_MEMBER_SUMMARY)
+    return _latest(spark, tables_dir, DAILY_MEMBER_SUMMARY, columns)
 
 
 def run_full_refresh_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model-path transactions rebuilt from all of bronze at once."""
-    return model_transactions(spark, tables_dir)
+    """Model-path transactions rebuilt from all of bronze at once, stored and read back."""
+    return stored(model_transactions(spark, tables_dir), new_work_dir(spark, "model-transactions"))
 
 
 # ---------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.documents import ISO_INSTANT_PATTERN, binary_id, document_instant, extended_date, field, integer, number_long
 from cardledger.functions.periods import BUSINESS_UTC_OFFSET_HOURS, period_keys
+from cardledger.session import new_work_dir, stored
 from cardledger.sources.feeds import bronze_lines, latest_valid_attempt, read_feed
 
 
@@ -244,8 +245,8 @@ def current_members(spark: SparkSession, tables_dir: str, keep_lineage: bool = F
 
 
 def run_stage_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Members staging table: the latest valid dump, typed, duplicates kept."""
-    return current_members(spark, tables_dir)
+    """Members staging table: the latest valid dump, typed, duplicates kept; stored and read back."""
+    return stored(current_members(spark, tables_dir), new_work_dir(spark, "silver-members"))
 
 
 def run_stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

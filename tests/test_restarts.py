@@ -217,7 +217,7 @@ def test_unfinished_history_versions_are_ignored(spark):
     root = new_work_dir(spark, "test-history")
     spark.range(1).write.parquet(f"{root}/versions/v-1")
     os.makedirs(f"{root}/versions/v-2".removeprefix("file:"))
-    assert build._latest_history(spark, root).endswith("/v-1") and build._latest_history(spark, f"{root}/none") is None
+    assert [v.rpartition("/")[2] for v in build._history_versions(spark, root)] == ["v-1"] and not build._history_versions(spark, f"{root}/none")
 
 
 def test_exponent_dates_are_numbers(spark):
