@@ -1,16 +1,17 @@
 """Conversations as training windows within a token budget.
 
 Prefix sums of turn tokens place every turn in its conversation, so a conversation can be cut into
-stretches without reading it in order. Within a stretch, whole turns fill windows up to the budget; a
-turn longer than the budget gets a window of its own. Every later window repeats the conversation's
-first system turn and as many of the latest turns as the history allowance holds. Only assistant
+stretches without reading it in order. Tokens are counted over a turn as it is written, marks included. Within a
+stretch, whole turns fill windows up to the budget; a turn longer than the budget gets a window of its own,
+and no other window exceeds it. Every later window repeats the conversation's
+first system turn and as many of the latest turns as the history allowance holds, as far as they fit. Only assistant
 texts that a window shows for the first time count for the loss; repeated ones are masked.
 
 The template marks turns as ``<|im_start|>role\\ntext<|im_end|>\\n``. Inside roles and texts ``<|``
 becomes ``<\\|``, and one more backslash is put in where some stand there already, so no text can
 forge a mark and every text can be restored. Line breaks in roles are escaped too.
 
-NULL roles and texts count as empty. Turns with equal numbers follow by role and text. Turns without
+Only the four columns named are read; others may have any name. An empty table has no windows. NULL roles and texts count as empty. Turns with equal numbers follow by role and text. Turns without
 a conversation id form one conversation.
 """
 
@@ -22,15 +23,16 @@ import re
 from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.bpe import token_count
+from cardledger.llm.bpe import encoder
 from cardledger.llm.storage import python_tasks, stored
+from cardledger.llm.textbytes import slices
 
 START, END = "<|im_start|>", "<|im_end|>"
-MARK_TOKENS = 8  # what the marks and the role of a turn cost at most
 SYSTEM, HISTORY, OWN = 0, 1, 2
 _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.S)
 WINDOWS = "conv_id long, start long, text string, repeated int, loss array<struct<begin:int,end:int>>"
@@ -54,14 +56,32 @@ def _role_back(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
 
+def written(role: str, text: str) -> tuple[str, str, str]:
+    """A turn in the template: its opening, its text and its end."""
+    return f"{START}{_role(role)}\n", escape(text), f"{END}\n"
+
+
+def turn_tokens(role: Column, text: Column, tokenizer: str) -> Column:
+    """The number of ids of each turn as written."""
+    @F.arrow_udf("long")
+    def count(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        found = [np.empty(0, np.int64)]
+        for part in slices(pa.RecordBatch.from_arrays([roles, texts], ["role", "text"]), "text"):
+            turns = ["".join(written(r.as_py(), t.as_py())) for r, t in zip(*part.columns)]
+            found.append(encoder(tokenizer).encode(pa.array(turns, pa.string()))[1])
+        return pa.array(np.concatenate(found))
+
+    return count(role, text)
+
+
 def _window(repeated: list[dict], own: list[dict]) -> dict:
     text, loss = "", []
     for k, turn in enumerate(repeated + own):
-        text += f"{START}{_role(turn['role'])}\n"
-        body = escape(turn["text"])
+        opening, body, end = written(turn["role"], turn["text"])
+        text += opening
         if k >= len(repeated) and turn["role"] == "assistant":
             loss.append({"begin": len(text), "end": len(text) + len(body)})
-        text += f"{body}{END}\n"
+        text += body + end
     return {"conv_id": own[0]["conv_id"], "start": own[0]["start"], "text": text, "repeated": len(repeated), "loss": loss}
 
 
@@ -73,11 +93,11 @@ def pack(turns: list[dict], budget: int, history: int) -> Iterator[dict]:
     repeated: list[dict] = []
 
     def context(first: dict) -> list[dict]:
-        fixed = [system] if system and system["start"] < first["start"] else []
+        fixed = [system] if system and system["start"] < first["start"] and system["n"] + first["n"] <= budget else []
         room, recent = min(history, budget - first["n"] - sum(t["n"] for t in fixed)), []
         for t in reversed(before):
             room -= t["n"]
-            if room < 0 or (fixed and t["start"] == system["start"]):
+            if room < 0 or (system and t["start"] == system["start"]):
                 break
             recent.insert(0, t)
         return fixed + recent
@@ -97,7 +117,7 @@ def placed(turns: DataFrame, tokenizer: str) -> DataFrame:
     """Turns with ``n``, their tokens, and ``start``, the tokens of the conversation before them."""
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
                         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("n", token_count(F.col("text"), tokenizer) + MARK_TOKENS).withColumn("part", F.floor(F.col("turn") / 1024))
+    rows = rows.withColumn("n", turn_tokens(F.col("role"), F.col("text"), tokenizer)).withColumn("part", F.floor(F.col("turn") / 1024))
     sums = rows.groupBy("conv_id", "part").agg(F.sum("n").alias("total"))
     before = F.sum("total").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("total")
     sums = sums.select(F.col("conv_id").alias("c"), F.col("part").alias("p"), before.alias("before"))

@@ -2,6 +2,7 @@ import hashlib
 
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from cardledger.llm.chat_windows import chat_windows, conversation_digests, escape, pack, turns_of, unescape
 
@@ -34,6 +35,19 @@ def test_windows_keep_every_turn_once(spark, folder):
         assert (r["loss_chars"], r["loss_sha256"]) == (len(said), hashlib.sha256(said.encode()).hexdigest())
 
 
+def test_windows_keep_to_the_budget(spark, folder, tokenizer):
+    # A made-up conversation with short and long turns, marks to escape and a system turn that not every window can take.
+    rows = [(1, 0, "system", "<|" * 20, "")] + [(1, k, "user" if k % 2 else "assistant", "<|x" * (k % 50) + " word" * (k * 7 % 150), "") for k in range(1, 300)]
+    rows += [(1, 300, "user", "long " * 500, "")]
+    encode = Tokenizer.from_file(tokenizer).encode
+    fitting = 0
+    for w in chat_windows(spark.createDataFrame(rows, TURNS), folder, budget=300, history=80).collect():
+        size, turns = len(encode(w["text"], add_special_tokens=False).ids), turns_of(w["text"])
+        assert size <= 300 or (len(turns) == 1 and w["repeated"] == 0)
+        fitting += size > 150
+    assert fitting > 50
+
+
 def test_empty_table(spark, folder):
     assert conversation_digests(chat_windows(spark.createDataFrame([], TURNS), folder)).count() == 0
 
