@@ -9,7 +9,8 @@ without their country code and addresses with the at sign written out. On a part
 the lowest threshold that reaches the wanted precision. A proposal is added where its score reaches the
 threshold and nothing found overlaps it.
 
-NULL texts count as empty and hold nothing. Positions are characters, ends exclusive. Without any
+Only ids and texts are read, so other columns may have any name; the time a text takes grows with its length. An
+empty table has no rows. NULL texts count as empty and hold nothing. Positions are characters, ends exclusive. Without any
 example of a kind nothing is added to it.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
@@ -131,8 +133,28 @@ def loose_spelling(text: str, kind: str, span: Span) -> tuple[str, Span] | None:
     return before + s + text[b:b + 20], (len(before), len(before) + len(s))
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span[0] < b and a < span[1] for a, b in others)
+class Taken:
+    """The parts of a text that some span covers, in order, so that a new span is compared with its neighbours only."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for a, b in sorted(spans):
+            if self.ends and a <= self.ends[-1]:
+                self.ends[-1] = max(b, self.ends[-1])
+            else:
+                self.starts.append(a)
+                self.ends.append(b)
+
+    def overlaps(self, span: Span) -> bool:
+        before = bisect_left(self.starts, span[1])
+        return before > 0 and self.ends[before - 1] > span[0]
+
+    def add(self, span: Span) -> None:
+        """Cover a span that overlaps none yet."""
+        at = bisect_left(self.starts, span[0])
+        self.starts.insert(at, span[0])
+        self.ends.insert(at, span[1])
 
 
 class Detector:
@@ -143,21 +165,21 @@ class Detector:
 
     def added(self, text: str, strict: dict[str, list[Span]]) -> dict[str, list[Span]]:
         """Spans beside the strict ones, the surest first where they overlap."""
-        taken = [s for spans in strict.values() for s in spans]
-        open_ = [s for s in proposals(text) if not _overlaps(s, taken)]
+        taken = Taken([s for spans in strict.values() for s in spans])
+        open_ = [s for s in proposals(text) if not taken.overlaps(s)]
         out: dict[str, list[Span]] = {k: [] for k in KINDS}
         if open_ and self.models:
             x = np.array([features(text, s) for s in open_], float)
             sure = [(float(p), kind, s) for kind, (trees, least) in self.models.items() for p, s in zip(trees.predict(x), open_) if p >= least]
             for _, kind, span in sorted(sure, key=lambda r: (-r[0], r[1:])):
-                if not _overlaps(span, taken):
+                if not taken.overlaps(span):
                     out[kind].append(span)
-                    taken.append(span)
+                    taken.add(span)
         return out
 
 
 def train(docs: DataFrame, sample_rows: int = 10_000, max_proposals: int = 20_000, precision: float = 0.995) -> Detector:
-    """Learn from the proposals in at most ``sample_rows`` documents, picked by a hash of their id."""
+    """Learn from at most ``max_proposals`` proposals in at most ``sample_rows`` documents, both picked by a hash."""
     python_tasks(docs.sparkSession)
 
     def examples(batches):
@@ -166,14 +188,15 @@ def train(docs: DataFrame, sample_rows: int = 10_000, max_proposals: int = 20_00
             for text in batch.column("text").to_pylist():
                 if text:
                     strict = strict_spans(text)
-                    taken = [s for spans in strict.values() for s in spans]
-                    rows += [(features(text, s), next((k for k in KINDS if s in strict[k]), "")) for s in proposals(text)
-                             if s in taken or not _overlaps(s, taken)]  # others are never judged
+                    kinds = {s: k for k in reversed(KINDS) for s in strict[k]}
+                    taken = Taken(list(kinds))
+                    rows += [(features(text, s), kinds.get(s, "")) for s in proposals(text)
+                             if s in kinds or not taken.overlaps(s)]  # others are never judged
                     loose = [(k, loose_spelling(text, k, s)) for k in KINDS for s in strict[k]]
                     for kind, (near, span) in ((k, x) for k, x in loose if x):
                         found = proposals(near)
                         if span in found:  # its parts show what is not the whole
-                            rows += [(features(near, s), kind if s == span else "") for s in found if _overlaps(s, [span])]
+                            rows += [(features(near, s), kind if s == span else "") for s in found if Taken([span]).overlaps(s)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.float64())),
                                               pa.array([r[1] for r in rows], pa.string())], ["x", "kind"])
 

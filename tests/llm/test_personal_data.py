@@ -1,8 +1,10 @@
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from cardledger.llm.boosting import BoostedTrees
-from cardledger.llm.personal_data import Detector, find, proposals, redact, strict_spans, train
+from cardledger.llm.personal_data import Detector, Taken, find, proposals, redact, strict_spans, train
 
 # Made up for the tests.
 TEXT = "Mail ann.b+1@mail.example.com or x@y, host 10.0.0.255 not 10.0.0.256, card 4111 1111-1111 1111 not 4111111111111112, +1 (469) 555-3334."
@@ -20,6 +22,26 @@ def test_proposes_numbers_inside_a_chain():
     assert len(proposals("1 " * 5000)) < 5000 * 25 and not proposals("12 345")
 
 
+def test_taken_parts_tell_overlaps():
+    rng = np.random.default_rng(5)
+    for _ in range(50):
+        spans = [(a, a + n) for a, n in rng.integers(1, 12, (8, 2)).tolist()]
+        taken = Taken(spans[:5])
+        for a, b in spans[5:]:
+            assert taken.overlaps((a, b)) == any(a < d and c < b for c, d in spans[:5])
+    taken.add((50, 60))
+    assert taken.overlaps((59, 61)) and not taken.overlaps((60, 61)) and not taken.overlaps((49, 50))
+
+
+def test_many_spans_in_one_text_take_seconds():
+    text = " ".join(f"m{i}@mail.example.com 469-555-{i % 10_000:04}" for i in range(50_000))  # made up for the test
+    trees = BoostedTrees().fit(np.random.default_rng(0).random((50, 22)), np.arange(50) % 2)
+    start = time.monotonic()
+    strict = strict_spans(text)
+    more = Detector({"phone": (trees, 0.0)}).added(text, strict)
+    assert len(strict["email"]) == 50_000 and len(more["phone"]) >= 50_000 and time.monotonic() - start < 60
+
+
 def test_learns_looser_spellings(spark, documents):
     rng = np.random.default_rng(2)
     number = lambda: f"+1 ({rng.integers(100, 999)}) 555-{rng.integers(1000, 9999)}"
