@@ -7,10 +7,9 @@ already reduced to one row per key and return the merged table.
 ``ym`` and rewrites only the months the batch touches: the months of inserted
 and updated rows and the old month of a row whose ``ym`` moved. Matching reads
 only the key, version and month of the whole target. The new content of the
-touched months is first written to a staging folder, then published with a
-dynamic partition overwrite; a month left without rows is emptied with a static
-``INSERT OVERWRITE ... PARTITION``. If a job stops while it publishes, the next
-merge into the table finishes that first, from the same staging folder.
+touched months is first written to a staging folder and then published. If a job
+stops while it publishes, the next merge into the table finishes that first, from
+the same staging folder.
 
 A row without a key can't be matched by it, so the table keeps the file and line
 such a row came from. A batch that is merged again finds them there and adds
@@ -24,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cardledger.operators.versions import latest_load_wins, newer_candidates
 
@@ -128,16 +127,16 @@ def merge_into(spark: SparkSession, table_path: str, staging_root: str, batch: D
      .select(F.when(F.col("_replaces"), F.col("best")).otherwise(F.col("fresh")).alias("r"),
              F.coalesce("_replaces", F.lit(False)).alias("_replaces"), F.col("_tym").alias("_old_ym"))
      .select("r.*", "_replaces", "_old_ym").write.parquet(f"{staged_path}/won"))
-    touched = _touched_months(spark, staged_path)
+    won = spark.read.parquet(f"{staged_path}/won")
+    months = F.explode(F.when(F.col("_replaces"), F.array("ym", "_old_ym")).otherwise(F.array("ym")))
+    touched = [r["m"] for r in won.select(months.alias("m")).distinct().collect()]
     if touched:
-        won = spark.read.parquet(f"{staged_path}/won")
         replaced = won.where("_replaces").select(F.col(key).alias("_rk"))
         kept = (target.where(in_months(touched)).join(replaced, F.col(key).eqNullSafe(F.col("_rk")), "left_anti")
                 .select(*columns))
         if before_publish is not None:
             before_publish(touched)
-        kept.unionByName(won.select(*columns)).write.partitionBy("ym").parquet(f"{staged_path}/months")
-        publish_months(spark, table_path, f"{staged_path}/months", schema, touched)
+        replace_partitions(spark, table_path, staging_root, kept.unionByName(won.select(*columns)), ["ym"], [(m,) for m in touched])
     remove_staging(spark, staged_path)
     return touched
 
@@ -148,60 +147,66 @@ def in_months(months: list[str | None]) -> Column:
     return listed | F.col("ym").isNull() if None in months else listed
 
 
-def _staging_of(table_path: str, staging_root: str) -> str:
-    return f"{staging_root}/{table_path.rstrip('/').rpartition('/')[2]}"
+def replace_partitions(spark: SparkSession, table_path: str, staging_root: str, rows: DataFrame, by: list[str],
+                       touched: list[tuple]) -> None:
+    """Make ``rows`` the content of the touched partitions, which they may come from, and of no others.
+
+    ``touched`` lists their values of the columns ``by``; those left without rows are emptied. Everything is
+    staged first, so :func:`finish_publishing` can complete a replacement that stopped half-way.
+    """
+    staged = f"{_staging_of(table_path, staging_root)}-{uuid.uuid4().hex[:12]}"
+    listed = [tuple(dict(zip(by, t)).get(c) for c in rows.columns) for t in touched]
+    nullable = StructType([StructField(f.name, f.dataType) for f in rows.schema.fields])
+    spark.createDataFrame(listed, nullable).coalesce(1).write.parquet(f"{staged}/touched")
+    rows.write.partitionBy(*by).parquet(f"{staged}/rows")
+    publish(spark, table_path, staged, by)
+    remove_staging(spark, staged)
 
 
-def _touched_months(spark: SparkSession, staged_path: str) -> list[str | None]:
-    won = spark.read.parquet(f"{staged_path}/won")
-    both = won.select(F.explode(F.when(F.col("_replaces"), F.array("ym", "_old_ym")).otherwise(F.array("ym"))).alias("m"))
-    return [r["m"] for r in both.distinct().collect()]
+def _staging_of(table_path: str, staging_root: str) -> str:
+    return f"{staging_root}/{table_path.rstrip('/').rpartition('/')[2]}"
 
 
-def finish_publishing(spark: SparkSession, table_path: str, staging_root: str) -> int:
-    """Publish again what a stopped merge had staged in full; returns how many merges that were.
+def finish_publishing(spark: SparkSession, table_path: str, staging_root: str, by: tuple[str, ...] = ("ym",)) -> int:
+    """Publish again what a stopped job had staged in full; returns how many replacements that were.
 
-    Publishing replaces whole months, so doing it twice is the same as once. A finished folder is marked,
+    Publishing replaces whole partitions, so doing it twice is the same as once. A finished folder is marked,
     not removed, as another run made it. One job at a time may write to a table.
     """
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{_staging_of(table_path, staging_root)}-*/months/_SUCCESS")
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{_staging_of(table_path, staging_root)}-*/rows/_SUCCESS")
     fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
     found = 0
     for status in fs.globStatus(pattern) or []:
         folder = status.getPath().getParent().getParent()
         done = spark._jvm.org.apache.hadoop.fs.Path(folder, "published")
-        if fs.exists(done):
-            continue
-        months = f"{folder}/months"
-        publish_months(spark, table_path, months, spark.read.parquet(f"{folder}/won").drop("_replaces", "_old_ym").schema,
-                       _touched_months(spark, str(folder)))
-        fs.create(done).close()
-        found += 1
+        if not fs.exists(done):
+            publish(spark, table_path, str(folder), list(by))
+            fs.create(done).close()
+            found += 1
     return found
 
 
-def publish_months(spark: SparkSession, table_path: str, months_path: str, schema: StructType,
-                   months: list[str | None]) -> None:
-    """Replace the listed months of a ``ym``-partitioned table with the staged content.
+def publish(spark: SparkSession, table_path: str, staged: str, by: list[str]) -> None:
+    """Replace the touched partitions of a table with the staged rows.
 
-    Months with staged rows are swapped in by a dynamic partition overwrite;
-    months left without rows are emptied through a static partition overwrite
-    of a session table over the same folder.
+    Partitions with staged rows are swapped in by a dynamic partition overwrite; those left without rows are
+    emptied through a static partition overwrite of a session table over the same folder.
     """
-    staged = spark.read.schema(schema).parquet(months_path)
-    present = {r["ym"] for r in staged.select("ym").distinct().collect()}
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ym").parquet(table_path))
-    empty = [m for m in months if m not in present]
+    touched = spark.read.parquet(f"{staged}/touched")
+    rows = spark.read.schema(touched.schema).parquet(f"{staged}/rows")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table_path))
+    present = {tuple(r) for r in rows.select(*by).distinct().collect()}
+    empty = [t for t in (tuple(r) for r in touched.select(*by).collect()) if t not in present]
     if not empty:
         return
     name = f"publish_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "ym")
-    spark.sql(f"CREATE TABLE {name} ({cols}, ym string) USING parquet PARTITIONED BY (ym) LOCATION '{table_path}'")
+    others = [f for f in touched.schema.fields if f.name not in by]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*others, *[touched.schema[c] for c in by]])
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION '{table_path}'")
     try:
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields if f.name != "ym")
-        for m in empty:
-            spec = "NULL" if m is None else "'" + m.replace("'", "") + "'"
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (ym={spec}) SELECT {nulls} WHERE false")
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in others)
+        for values in empty:
+            spec = ", ".join(f"{c}=NULL" if v is None else f"{c}='{str(v).replace(chr(39), '')}'" for c, v in zip(by, values))
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

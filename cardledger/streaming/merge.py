@@ -17,14 +17,13 @@ long history merges it a few loads at a time, so no merge has to hold it all.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from cardledger.operators.upsert import NEWER_WINS, in_months, merge_into, publish_months, read_partitioned, remove_staging
+from cardledger.operators.upsert import NEWER_WINS, finish_publishing, in_months, merge_into, read_partitioned, replace_partitions
 from cardledger.plans.staging import Collection, stage
 
 BRONZE_SCHEMA = StructType([
@@ -128,12 +127,9 @@ def refresh_gold_months(gold_path: str, silver_path: str, silver_schema: StructT
 
     def refresh(spark: SparkSession, months: list) -> None:
         silver = read_partitioned(spark, silver_path, silver_schema)
+        finish_publishing(spark, gold_path, staging_root)
         fresh = mart(silver.where(in_months(months)))
-        staged = f"{staging_root}/gold-{uuid.uuid4().hex[:12]}"
-        fresh.write.mode("overwrite").partitionBy("ym").parquet(staged)
-        schema = StructType([f for f in fresh.schema.fields])
-        publish_months(spark, gold_path, staged, schema, months)
-        remove_staging(spark, staged)
+        replace_partitions(spark, gold_path, staging_root, fresh, ["ym"], [(m,) for m in months])
 
     return refresh
 

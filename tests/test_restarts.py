@@ -116,13 +116,13 @@ def merge_all(spark, state, checkpoint="one", **options):
 
 
 def test_merging_again_adds_rows_without_a_key_once(spark, keyless_bronze, monkeypatch):
-    publish = upsert.publish_months
+    publish = upsert.publish
 
     def stop(*args):
         publish(*args)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(upsert, "publish_months", stop)
+    monkeypatch.setattr(upsert, "publish", stop)
     with pytest.raises(Exception, match="stopped"):
         merge_all(spark, keyless_bronze)
     monkeypatch.undo()
@@ -143,7 +143,7 @@ def test_a_stop_while_publishing_is_made_good(spark, keyless_bronze, monkeypatch
         shutil.rmtree(f"{table_path}/ym=202602".removeprefix("file:"))
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(upsert, "publish_months", lose)
+    monkeypatch.setattr(upsert, "publish", lose)
     with pytest.raises(Exception, match="stopped"):
         merge_all(spark, keyless_bronze)
     monkeypatch.undo()
