@@ -70,21 +70,21 @@ def snapshot_members(spark: SparkSession, history_root: str, dump: DataFrame) ->
     if versions:
         open_rows = _read_versions(spark, [f"{versions[-1]}/is_open=true"])
     else:
-        open_rows = spark.createDataFrame([], _history_schema(spark))
+        open_rows = spark.createDataFrame([], history_schema(spark))
     one_per_member = member_per_dump(dump).select(*MEMBERS.columns)
-    out = f"{history_root}/versions/v-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    out = f"{history_root}/versions/run={dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:6]}"
     (apply_dump(open_rows, one_per_member).select(*HISTORY_COLUMNS, F.col("valid_to").isNull().alias("is_open"))
      .write.partitionBy("is_open").parquet(out))
 
 
-def _history_schema(spark: SparkSession) -> StructType:
+def history_schema(spark: SparkSession) -> StructType:
     members = stage_members(spark.createDataFrame([], BRONZE_SCHEMA))
     return members.select(*MEMBERS.columns, F.lit("").alias("scd_id"), *[F.current_timestamp().alias(c) for c in HISTORY_COLUMNS[-3:]]).schema
 
 
 def _history_versions(spark: SparkSession, history_root: str) -> list[str]:
     """The runs whose write was completed, oldest first."""
-    return sorted(p.rpartition("/")[0] for p in _found(spark, f"{history_root}/versions/v-*/_SUCCESS"))
+    return sorted(p.rpartition("/")[0] for p in _found(spark, f"{history_root}/versions/run=*/_SUCCESS"))
 
 
 def _found(spark: SparkSession, pattern: str) -> list[str]:
@@ -95,7 +95,7 @@ def _found(spark: SparkSession, pattern: str) -> list[str]:
 def _read_versions(spark: SparkSession, folders: list[str]) -> DataFrame:
     """History rows of the folders that exist (a run without such rows has none)."""
     there = [f for f in folders if _found(spark, f)]
-    schema = _history_schema(spark)
+    schema = history_schema(spark)
     return spark.read.schema(schema).parquet(*there) if there else spark.createDataFrame([], schema)
 
 

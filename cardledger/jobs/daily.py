@@ -90,9 +90,10 @@ def silver_schema(spark: SparkSession, spec) -> object:
     return stage(spark.createDataFrame([], BRONZE_SCHEMA), spec).schema
 
 
-def merge_streams(spark: SparkSession, state: PipelineState) -> None:
-    """Merge new bronze lines of both append-loaded collections; refresh touched gold months."""
-    for spec, gold in ((TRANSACTIONS, "monthly_sales"), (DAILY_MEMBER_SUMMARY, "monthly_active_members")):
+def merge_streams(spark: SparkSession, state: PipelineState, specs: tuple = (TRANSACTIONS, DAILY_MEMBER_SUMMARY)) -> None:
+    """Merge new bronze lines of the append-loaded collections; refresh touched gold months."""
+    for spec in specs:
+        gold = "monthly_sales" if spec is TRANSACTIONS else "monthly_active_members"
         schema = silver_schema(spark, spec)
         refresh = refresh_gold_months(state.gold(gold), state.silver(spec.name), schema, MART_OF[gold],
                                       state.staging)

@@ -23,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from cardledger.operators.versions import latest_load_wins, newer_candidates
 
@@ -141,6 +141,12 @@ def merge_into(spark: SparkSession, table_path: str, staging_root: str, batch: D
     return touched
 
 
+def with_origin(schema: StructType) -> StructType:
+    """The columns of a merged table as stored, where ``schema`` lists those that readers see."""
+    types = {"_origin_file": StringType(), "_origin_line": LongType(), "_origin_load": TimestampType()}
+    return StructType([*schema.fields, *[StructField(c, t) for c, t in types.items()]])
+
+
 def in_months(months: list[str | None]) -> Column:
     """Whether a row's ``ym`` is one of the listed months, NULL included."""
     listed = F.col("ym").isin([m for m in months if m is not None])

@@ -215,9 +215,9 @@ def test_incremental_runs_read_only_new_loads(spark):
 
 def test_unfinished_history_versions_are_ignored(spark):
     root = new_work_dir(spark, "test-history")
-    spark.range(1).write.parquet(f"{root}/versions/v-1")
-    os.makedirs(f"{root}/versions/v-2".removeprefix("file:"))
-    assert [v.rpartition("/")[2] for v in build._history_versions(spark, root)] == ["v-1"] and not build._history_versions(spark, f"{root}/none")
+    spark.range(1).write.parquet(f"{root}/versions/run=1")
+    os.makedirs(f"{root}/versions/run=2".removeprefix("file:"))
+    assert [v.rpartition("/")[2] for v in build._history_versions(spark, root)] == ["run=1"] and not build._history_versions(spark, f"{root}/none")
 
 
 def test_exponent_dates_are_numbers(spark):
