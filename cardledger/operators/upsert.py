@@ -18,6 +18,7 @@ nothing twice.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from cardledger.operators.versions import latest_load_wins, newer_candidates
+from cardledger.session import read_notes, write_note
 
 NEWER_WINS = "newer"
 LATEST_WINS = "latest"
@@ -161,9 +163,9 @@ def replace_partitions(spark: SparkSession, table_path: str, staging_root: str,
     staged first, so :func:`finish_publishing` can complete a replacement that stopped half-way.
     """
     staged = f"{_staging_of(table_path, staging_root)}-{uuid.uuid4().hex[:12]}"
-    listed = [tuple(dict(zip(by, t)).get(c) for c in rows.columns) for t in touched]
     nullable = StructType([StructField(f.name, f.dataType) for f in rows.schema.fields])
-    spark.createDataFrame(listed, nullable).coalesce(1).write.parquet(f"{staged}/touched")
+    values = [[None if v is None else str(v).lower() if isinstance(v, bool) else str(v) for v in t] for t in touched]
+    write_note(spark, f"{staged}/touched", json.dumps({"schema": nullable.jsonValue(), "partitions": values}))
     rows.write.partitionBy(*by).parquet(f"{staged}/rows")
     publish(spark, table_path, staged, by)
     remove_staging(spark, staged)
@@ -187,7 +189,7 @@ def finish_publishing(spark: SparkSession, table_path: str, staging_root: str, b
         done = spark._jvm.org.apache.hadoop.fs.Path(folder, "published")
         if not fs.exists(done):
             publish(spark, table_path, str(folder), list(by))
-            fs.create(done).close()
+            write_note(spark, done.toString())
             found += 1
     return found
 
@@ -198,21 +200,22 @@ def publish(spark: SparkSession, table_path: str, staged: str, by: list[str]) ->
     Partitions with staged rows are swapped in by a dynamic partition overwrite; those left without rows are
     emptied through a static partition overwrite of a session table over the same folder.
     """
-    touched = spark.read.parquet(f"{staged}/touched")
-    rows = spark.read.schema(touched.schema).parquet(f"{staged}/rows")
+    note = json.loads(read_notes(spark, f"{staged}/touched")[0])
+    schema = StructType.fromJson(note["schema"])
+    rows = spark.read.schema(schema).parquet(f"{staged}/rows")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table_path))
-    present = {tuple(r) for r in rows.select(*by).distinct().collect()}
-    empty = [t for t in (tuple(r) for r in touched.select(*by).collect()) if t not in present]
+    present = {tuple(r) for r in rows.select(*[F.col(c).cast("string") for c in by]).distinct().collect()}
+    empty = [t for t in map(tuple, note["partitions"]) if t not in present]
     if not empty:
         return
     name = f"publish_{uuid.uuid4().hex[:12]}"
-    others = [f for f in touched.schema.fields if f.name not in by]
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*others, *[touched.schema[c] for c in by]])
+    others = [f for f in schema.fields if f.name not in by]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*others, *[schema[c] for c in by]])
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION '{table_path}'")
     try:
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in others)
         for values in empty:
-            spec = ", ".join(f"{c}=NULL" if v is None else f"{c}='{str(v).replace(chr(39), '')}'" for c, v in zip(by, values))
+            spec = ", ".join(f"{c}=NULL" if v is None else f"{c}='{v.replace(chr(39), '')}'" for c, v in zip(by, values))
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

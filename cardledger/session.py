@@ -52,6 +52,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a few words to a new file on any file system that Spark knows, without a job."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    out.write(text.encode())
+    out.close()
+
+
+def read_notes(spark: SparkSession, pattern: str) -> list[str]:
+    """The texts of all notes whose paths match."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    texts = []
+    for status in fs.globStatus(path) or []:
+        source = fs.open(status.getPath())
+        texts.append(bytes(source.readAllBytes()).decode())
+        source.close()
+    return texts
+
+
 def stored(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write a table to a folder and return it as read from there."""
     df.write.mode(mode).parquet(path)

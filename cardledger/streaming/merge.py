@@ -17,6 +17,8 @@ long history merges it a few loads at a time, so no merge has to hold it all.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from cardledger.operators.upsert import NEWER_WINS, finish_publishing, in_months, merge_into, read_partitioned, replace_partitions
 from cardledger.plans.staging import Collection, stage
+from cardledger.session import read_notes, write_note
 
 BRONZE_SCHEMA = StructType([
     StructField("source_file", StringType()),
@@ -33,20 +36,13 @@ BRONZE_SCHEMA = StructType([
     StructField("load_date", DateType()),
     StructField("loaded_at", TimestampType()),
 ])
-COMMITS_SCHEMA = StructType([StructField("stream", StringType()), StructField("batch_id", LongType())])
-TOUCHED_SCHEMA = StructType([*COMMITS_SCHEMA.fields, StructField("ym", StringType())])
 LINES_PER_MERGE = 200_000_000
 
 
-def stream_identity(spark: SparkSession, checkpoint: str) -> str:
-    """What tells a checkpoint's stream from others: batch numbers restart with a new checkpoint."""
-    return spark.read.text(f"{checkpoint}/metadata").first()[0]
-
-
-def is_applied(spark: SparkSession, table_path: str, stream: str, batch_id: int) -> bool:
-    """Whether a stream's batch is merged and all that follows from it is refreshed."""
-    commits = read_partitioned(spark, f"{table_path}_commits", COMMITS_SCHEMA)
-    return not commits.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty()
+def batch_notes(spark: SparkSession, table_path: str, checkpoint: str, batch_id: int) -> str:
+    """The folder for notes on one batch of one stream; batch numbers restart with a new checkpoint."""
+    stream = json.loads(read_notes(spark, f"{checkpoint}/metadata")[0])["id"]
+    return f"{table_path}_batches/{stream}-{batch_id}"
 
 
 def load_groups(batch: DataFrame, limit: int) -> list[DataFrame]:
@@ -77,26 +73,23 @@ def merge_batch_fn(table_path: str, staging_root: str, spec: Collection, checkpo
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stream = stream_identity(spark, checkpoint)
-        if is_applied(spark, table_path, stream, batch_id):
+        notes = batch_notes(spark, table_path, checkpoint, batch_id)
+        if read_notes(spark, f"{notes}/applied"):  # merged, and all that follows from it refreshed
             return
 
         def note(months: list) -> None:
-            rows = [(stream, batch_id, m) for m in months]
-            spark.createDataFrame(rows, TOUCHED_SCHEMA).write.mode("append").parquet(f"{table_path}_touched")
+            write_note(spark, f"{notes}/months-{uuid.uuid4().hex}", json.dumps(months))
 
         groups = load_groups(batch, lines_per_merge)
         if groups:
-            noted = read_partitioned(spark, f"{table_path}_touched", TOUCHED_SCHEMA)
-            before = noted.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).select("ym").distinct()
-            months = {r["ym"] for r in before.collect()}
+            months = {m for note in read_notes(spark, f"{notes}/months-*") for m in json.loads(note)}
             for group in groups:
                 typed = stage(group, spec, keep_lineage=True)
                 months |= set(merge_into(spark, table_path, staging_root, typed, spec.key, spec.version, spec.columns, policy,
                                          note if on_touched is not None else None))
             if on_touched is not None and months:
                 on_touched(spark, list(months))
-        spark.createDataFrame([(stream, batch_id)], COMMITS_SCHEMA).write.mode("append").parquet(f"{table_path}_commits")
+        write_note(spark, f"{notes}/applied", "yes")
 
     return apply
 
