@@ -27,7 +27,7 @@ from cardledger.plans.history import HISTORY_COLUMNS, apply_dump, member_per_dum
 from cardledger.plans.marts import member_purchase_summary, monthly_active_members, monthly_sales_summary
 from cardledger.plans.quality import DEFAULT_AS_OF, declared_tests, row_counts, run_tests
 from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, MEMBERS, TRANSACTIONS, stage, stage_members
-from cardledger.session import new_work_dir
+from cardledger.session import matching_paths, new_work_dir
 from cardledger.sources.feeds import bronze_lines, latest_valid_attempt, read_feed
 from cardledger.streaming.merge import BRONZE_SCHEMA
 
@@ -84,17 +84,12 @@ def history_schema(spark: SparkSession) -> StructType:
 
 def _history_versions(spark: SparkSession, history_root: str) -> list[str]:
     """The runs whose write was completed, oldest first."""
-    return sorted(p.rpartition("/")[0] for p in _found(spark, f"{history_root}/versions/run=*/_SUCCESS"))
-
-
-def _found(spark: SparkSession, pattern: str) -> list[str]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return [f.getPath().toString() for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []]
+    return sorted(p.rpartition("/")[0] for p in matching_paths(spark, f"{history_root}/versions/run=*/_SUCCESS"))
 
 
 def _read_versions(spark: SparkSession, folders: list[str]) -> DataFrame:
     """History rows of the folders that exist (a run without such rows has none)."""
-    there = [f for f in folders if _found(spark, f)]
+    there = [f for f in folders if matching_paths(spark, f)]
     schema = history_schema(spark)
     return spark.read.schema(schema).parquet(*there) if there else spark.createDataFrame([], schema)
 

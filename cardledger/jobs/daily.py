@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.functions.periods import BUSINESS_UTC_OFFSET_HOURS
-from cardledger.jobs.ingest import LOAD_TYPES, load_collection, read_bronze_table
+from cardledger.jobs.ingest import LOAD_TYPES, load_collection, read_bronze_table, tidy_log
 from cardledger.operators.upsert import read_partitioned
 from cardledger.plans.marts import labelled, member_purchase_summary, monthly_active_members, monthly_sales_summary
 from cardledger.plans.quality import check_row_counts, row_counts
@@ -80,6 +80,7 @@ def load_day(spark: SparkSession, landing_root: str, state: PipelineState, load_
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     local = loaded_at.astimezone(dt.timezone(dt.timedelta(hours=BUSINESS_UTC_OFFSET_HOURS)))
     load_date = load_date or local.date() - dt.timedelta(days=1)
+    tidy_log(spark, state.load_log)
     return {c: load_collection(spark, landing_root, c, load_date, state.bronze, state.load_log, state.quarantine,
                                loaded_at, again) for c in collections}
 

@@ -12,7 +12,7 @@ from cardledger.operators.versions import latest_load_wins
 from cardledger.plans.history import run_member_history_batch
 from cardledger.plans.loads import initial_and_later
 from cardledger.plans.marts import line_sales, monthly_active_members, monthly_sales_summary
-from cardledger.plans.reports import INITIAL_LOAD_DATE
+from cardledger.plans.reports import CARD_BUCKETS, INITIAL_LOAD_DATE
 from cardledger.plans.silver import current_summaries, current_transactions
 from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, current_members, staged
 from cardledger.sources.feeds import COLLECTIONS, attempt_summary, read_feed
@@ -65,12 +65,16 @@ def member_attribute_changes(history: DataFrame, attributes: tuple[str, ...] = (
 def sales_by_rank_at_purchase(tx: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly lines and sales by the rank that the buyer held at the moment of purchase.
 
-    Lines are summed up per card and moment first, so a card shared by many buyers stays small.
+    Lines are summed up per card and moment first, and the moments of a card are spread over buckets, because
+    the card shared at the counter holds a tenth of all lines.
     """
     when = ["ym", "card_number", "transaction_date"]
     bought = tx.groupBy(*when).agg(F.count("*").alias("line_count"), F.sum(line_sales()).alias("total_sales"))
-    held = history.where("card_number is not null").select(F.col("card_number").alias("card"), "valid_from", "valid_to", "member_id", "member_rank")
-    fits = ((F.col("card_number") == F.col("card")) & (F.col("valid_from") <= F.col("transaction_date"))
+    bucket = F.pmod(F.xxhash64("transaction_date"), F.lit(CARD_BUCKETS)).cast("int")
+    held = history.where("card_number is not null").select(
+        F.col("card_number").alias("card"), "valid_from", "valid_to", "member_id", "member_rank",
+        F.explode(F.sequence(F.lit(0), F.lit(CARD_BUCKETS - 1))).alias("bucket"))
+    fits = ((F.col("card_number") == F.col("card")) & (bucket == F.col("bucket")) & (F.col("valid_from") <= F.col("transaction_date"))
             & (F.col("valid_to").isNull() | (F.col("transaction_date") < F.col("valid_to"))))
     found = F.min(F.when(F.col("card").isNotNull(), F.struct("member_id", "member_rank"))).alias("found")
     return (bought.join(held, fits, "left").groupBy(*when, "line_count", "total_sales").agg(found)

@@ -235,14 +235,15 @@ DATE_FIELDS = {
 
 def extended_json_dates(bronze: DataFrame, collection: str) -> DataFrame:
     """One row per bronze line and date field: the decoded instant and how it was written."""
-    doc = F.parse_json("raw_data")
+    doc = F.col("doc")  # parsed once, whatever the number of fields
     entries = F.array(*[
         F.struct(F.lit(name).alias("field"), extended_date(doc, name).alias("value"),
                  extended_date_form(doc, name).alias("form"))
         for name in DATE_FIELDS[collection]
     ])
     return (
-        bronze.select("source_file", "line_no", "loaded_at", F.inline(entries))
+        bronze.select("source_file", "line_no", "loaded_at", F.parse_json("raw_data").alias("doc"))
+        .select("source_file", "line_no", "loaded_at", F.inline(entries))
         .select("source_file", "line_no", "loaded_at", "field", "value", "form")
     )
 

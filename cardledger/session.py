@@ -72,6 +72,12 @@ def read_notes(spark: SparkSession, pattern: str) -> list[str]:
     return texts
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, on any file system that Spark knows."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [f.getPath().toString() for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []]
+
+
 def stored(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write a table to a folder and return it as read from there."""
     df.write.mode(mode).parquet(path)

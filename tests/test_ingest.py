@@ -9,7 +9,7 @@ import pytest
 
 from cardledger.jobs import daily, ingest, replay
 from cardledger.plans.staging import SPECS, stage, staging_sql
-from cardledger.session import new_work_dir
+from cardledger.session import matching_paths, new_work_dir
 from cardledger.sources.feeds import read_bronze
 from tests.helpers import bag, spark_rows_utc, ts
 
@@ -70,6 +70,14 @@ def test_full_loads_swap_whole_dumps(spark, load, monkeypatch):
     assert load("members", DAY + dt.timedelta(1)) == "SUCCESS" and shown() == ["3"]
 
 
+def test_log_files_are_merged(spark, load, monkeypatch):
+    monkeypatch.setattr(ingest, "LOG_FILES", 2)
+    files = lambda: len(matching_paths(spark, f"{load.state.load_log}/ym=*/part-*"))
+    for n in range(4):
+        load("transactions", DAY + dt.timedelta(n))
+    assert files() == 2 and ingest.read_log(spark, load.state.load_log).count() == 4
+
+
 def test_reading_one_landed_file(spark, load):
     load("members", DAY, member(1), "", member(2))
     load("members", DAY + dt.timedelta(1), member(1), '{"a":1} more')
