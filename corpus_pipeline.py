@@ -3,6 +3,10 @@
 Each stage is a function of ``(spark, docs, sf_dir)``: ``docs`` is what the stage before it kept and
 ``sf_dir`` the folder with the other tables. All stages but the last return the columns of
 ``documents``.
+
+A text that is NULL or empty counts as a text without words: it isn't toxic and repeats no benchmark, and of
+all such documents one stays as near-duplicates of each other. The same holds for repeated rows. Empty tables
+give an empty result.
 """
 
 from __future__ import annotations
