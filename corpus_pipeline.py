@@ -33,8 +33,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents of which a twentieth or more repeats benchmark passages."""
-    index = overlap.build_index(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), work_dir(spark, "benchmark-index"))
-    return docs.where(~overlap.contaminated(overlap.overlap(F.col("text"), index)))
+    found = overlap.overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), work_dir(spark, "benchmark-overlap"))
+    return found.where(~overlap.contaminated()).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
