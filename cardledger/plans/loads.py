@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.documents import is_blank
-from cardledger.operators.upsert import upsert_latest, upsert_newer
+from cardledger.operators.upsert import in_months, merge_into, read_partitioned, replace_partitions, upsert_latest
 from cardledger.operators.versions import batch_best, latest_load_wins, newer_wins
+from cardledger.plans.marts import monthly_sales_summary
 from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, TRANSACTIONS, staged
 from cardledger.session import new_work_dir, stored
 from cardledger.sources.feeds import COLLECTIONS, attempt_summary, bronze_lines, read_feed
@@ -107,7 +108,13 @@ def touched_months(before: DataFrame, after: DataFrame, key: str, columns: list[
             .groupBy("ym").agg(F.count(F.lit(1)).alias("rows_changed")))
 
 
-# -- (spark, tables_dir) entry points -----------------------------------------
+def recompute_gold_months(transactions: DataFrame, touched: DataFrame, gold_path: str, staging_root: str) -> None:
+    """Compute stored monthly sales anew for the months in ``touched``; files of all other months stay as they are."""
+    months = [r["ym"] for r in touched.select("ym").collect()]
+    if months:
+        fresh = monthly_sales_summary(transactions.where(in_months(months)))
+        replace_partitions(transactions.sparkSession, gold_path, staging_root, fresh, ["ym"], [(m,) for m in months])
+
 
 def field_inventory(documents: DataFrame) -> DataFrame:
     """Which top-level keys the documents of each collection hold, in which JSON types and since when.
@@ -142,6 +149,8 @@ def field_inventory(documents: DataFrame) -> DataFrame:
     )
 
 
+# -- (spark, tables_dir) entry points -----------------------------------------
+
 def run_load_attempt_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every read of every landed file across the three feeds."""
     return _per_collection(spark, tables_dir, load_attempt_inventory).drop("collection_name")
@@ -190,12 +199,15 @@ def _summaries_split(spark: SparkSession, tables_dir: str):
 
 
 def run_upsert_newer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Initial summaries upserted with every later document, a strictly newer version winning."""
-    spec = DAILY_MEMBER_SUMMARY
-    initial, later = _summaries_split(spark, tables_dir)
-    target = batch_best(initial, spec.key, spec.version, spec.columns).select(*spec.columns)
-    source = batch_best(later, spec.key, spec.version, spec.columns).select(*spec.columns)
-    return upsert_newer(target, source, spec.key, spec.version)
+    """Stored initial summaries upserted with every later document, a strictly newer version winning.
+
+    The upsert rewrites only the months that it changes.
+    """
+    spec, folder = DAILY_MEMBER_SUMMARY, new_work_dir(spark, "summaries-upsert")
+    for rows in _summaries_split(spark, tables_dir):
+        one_per_key = batch_best(rows, spec.key, spec.version, spec.columns)
+        merge_into(spark, f"{folder}/summaries", f"{folder}/staging", one_per_key, spec.key, spec.version, spec.columns)
+    return read_partitioned(spark, f"{folder}/summaries", rows.select(*spec.columns).schema).select(*spec.columns)
 
 
 def run_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,10 +220,16 @@ def run_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_refresh_touched_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Months whose silver transactions the daily merges after the initial load change."""
-    spec = TRANSACTIONS
+    """Months whose silver transactions the daily merges after the initial load change.
+
+    Gold monthly sales are stored as of the initial load, then brought up to date in these months only.
+    """
+    spec, folder = TRANSACTIONS, new_work_dir(spark, "touched-months")
     rows = staged(spark, tables_dir, spec.name, keep_lineage=True)
-    before = newer_wins(rows.where(F.col("load_date") == F.lit(INITIAL_LOAD_DATE)), spec.key, spec.version,
-                        spec.columns)
-    after = newer_wins(rows, spec.key, spec.version, spec.columns)
-    return touched_months(before, after, spec.key, spec.columns)
+    before = stored(newer_wins(rows.where(F.col("load_date") == F.lit(INITIAL_LOAD_DATE)), spec.key, spec.version,
+                               spec.columns), f"{folder}/before")
+    after = stored(newer_wins(rows, spec.key, spec.version, spec.columns), f"{folder}/after")
+    monthly_sales_summary(before).write.partitionBy("ym").parquet(f"{folder}/gold")
+    touched = stored(touched_months(before, after, spec.key, spec.columns), f"{folder}/touched")
+    recompute_gold_months(after, touched, f"{folder}/gold", f"{folder}/staging")
+    return touched

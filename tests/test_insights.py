@@ -2,8 +2,12 @@
 
 import datetime as dt
 
-from cardledger.operators.upsert import upsert_columns
+from cardledger.operators.upsert import read_partitioned, upsert_columns, upsert_newer
+from cardledger.operators.versions import batch_best
 from cardledger.plans import insights, loads
+from cardledger.plans.marts import monthly_sales_summary
+from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, staged
+from cardledger.session import matching_paths, new_work_dir
 from tests.helpers import bag, spark_rows_utc, ts, write_feed
 
 
@@ -69,3 +73,27 @@ def test_field_inventory(spark):
         ("a", "K", "array", 1, d[1], d[1]), ("a", "K", "missing", 3, d[0], d[2]),
         ("b", "k", "object", 1, d[0], d[0]), ("b", "", "boolean", 1, d[0], d[0])])
     assert loads.field_inventory(docs.limit(0)).count() == 0
+
+
+def test_gold_is_recomputed_in_touched_months_only(spark):
+    make = lambda *rows: spark.createDataFrame(rows, "_id string, ym string, card_number string, unit_price long, quantity long")
+    before = make(("a", "01", "x", 5, 1), ("b", "02", "x", 5, 1), ("c", "03", "y", 7, 1), ("d", None, "y", 7, 1), ("e", "04", "z", 1, 1))
+    after = make(("a", "01", "x", 5, 1), ("b", "03", "x", 5, 2), ("c", "03", "y", 7, 1), ("d", None, "y", 9, 1), ("e", "04", "z", 1, 1), ("f", "05", None, 2, 2))
+    folder = new_work_dir(spark, "gold-months")
+    gold = monthly_sales_summary(before)
+    gold.write.partitionBy("ym").parquet(f"{folder}/gold")
+    untouched = matching_paths(spark, f"{folder}/gold/ym=0[14]/*.parquet")
+    touched = loads.touched_months(before, after, "_id", before.columns)
+    assert bag(touched.collect()) == bag([("02", 1), ("03", 1), (None, 1), ("05", 1)])
+    loads.recompute_gold_months(after, touched, f"{folder}/gold", f"{folder}/staging")
+    got = read_partitioned(spark, f"{folder}/gold", gold.schema).select(gold.columns)
+    assert bag(got.collect()) == bag(monthly_sales_summary(after).collect())
+    assert len(untouched) == 2 and matching_paths(spark, f"{folder}/gold/ym=0[14]/*.parquet") == untouched
+
+
+def test_stored_upsert_equals_the_pure_one(spark, sf0001):
+    spec = DAILY_MEMBER_SUMMARY
+    rows = staged(spark, sf0001, spec.name, keep_lineage=True)
+    first = "load_date = date'2026-02-10'"
+    target, source = (batch_best(rows.where(w), spec.key, spec.version, spec.columns).select(*spec.columns) for w in (first, f"not {first}"))
+    assert bag(loads.run_upsert_newer(spark, sf0001).collect()) == bag(upsert_newer(target, source, spec.key, spec.version).collect())
