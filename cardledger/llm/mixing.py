@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cardledger.llm.bpe import token_count
 from cardledger.llm.storage import python_tasks, stored, work_dir
-from cardledger.llm.topics import fit_topics, topic
+from cardledger.llm.topics import fit_topics, packed_word_use, topic
 
 REST = "(other)"
 SOURCE_POWER = 0.6  # sources above the mean size grow with this power of it: 1 keeps their share, 0 cuts them to the mean
@@ -112,11 +112,12 @@ def mixture(docs: DataFrame, sources: dict[str, float] | None = None, langs: dic
     """``docs`` as a struct ``doc`` with ``topic``, ``n_tokens``, ``probability`` and the decision ``kept``."""
     python_tasks(docs.sparkSession)
     tokenizer = tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
-    model = fit_topics(docs, topics)
-    marked = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), topic(docs["text"], docs["lang"], model).alias("topic"),
+    marked = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), packed_word_use(docs["text"]).alias("use"),
                          token_count(docs["text"], tokenizer).alias("n_tokens"),
                          F.coalesce(docs["source"], F.lit(REST)).alias("source"), _pooled(docs["lang"], langs).alias("lang"))
     marked = stored(marked, f"{work_dir(docs.sparkSession, 'mixture')}/marked")  # so that texts are tokenized once
+    model = fit_topics(marked.select("doc.lang", "use"), topics)
+    marked = marked.withColumn("topic", topic(F.col("use"), F.col("doc.lang"), model))
     rows = marked.groupBy("source", "lang", "topic").agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n")).collect()  # one per cell
     axes = [sorted({r["source"] for r in rows}), [*langs, REST], list(range(topics))]
     place = [{v: i for i, v in enumerate(a)} for a in axes]
