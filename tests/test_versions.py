@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cardledger.operators.upsert import upsert_latest, upsert_newer
+from cardledger.operators.upsert import ORIGIN, not_held, upsert_latest, upsert_newer
 from cardledger.operators.versions import latest_load_wins, newer_wins
 
 COLS = ["k", "u", "v", "ym"]
@@ -91,3 +91,18 @@ def test_pure_upserts(spark):
     latest = {r["k"]: r["v"] for r in upsert_latest(target, source, "k").collect()}
     assert latest == {"a": "s", "b": "s", "c": "s", "d": "s"}
     assert upsert_latest(target, source.where(F.lit(False)), "k").count() == 3
+
+
+def test_rows_with_a_key_stay_spread_when_those_without_are_matched(spark):
+    origin = {c: F.when(F.col("id") < 2, F.lit(1)) for c in ORIGIN}
+    rows = spark.range(0, 4000, 1, 4).withColumns(origin).select(F.when(F.col("id") > 2, F.col("id")).alias("_key"), F.struct("id", *ORIGIN).alias("fresh"))
+    held = spark.range(1).select(*[F.lit(1).alias(f"_held{c}") for c in ORIGIN])
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r["count"] for r in not_held(rows, held).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 3998 and max(sizes) <= 1000
