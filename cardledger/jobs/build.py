@@ -28,7 +28,7 @@ from cardledger.plans.marts import member_purchase_summary, monthly_active_membe
 from cardledger.plans.quality import DEFAULT_AS_OF, declared_tests, row_counts, run_tests
 from cardledger.plans.staging import DAILY_MEMBER_SUMMARY, MEMBERS, TRANSACTIONS, stage, stage_members
 from cardledger.session import matching_paths, new_work_dir
-from cardledger.sources.feeds import bronze_lines, latest_valid_attempt, read_feed
+from cardledger.sources.feeds import bronze_lines, invalid_attempt_keys, latest_valid_attempt, read_feed
 from cardledger.streaming.merge import BRONZE_SCHEMA
 
 BUILD_THREADS = 4
@@ -190,8 +190,9 @@ def run_model_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = {c.name: read_feed(spark, tables_dir, c.name) for c in (TRANSACTIONS, DAILY_MEMBER_SUMMARY)}
     replace_table(spark, state.bronze, "members", latest_valid_attempt(read_feed(spark, tables_dir, "members")))
     define_staging_view(spark, state.bronze, MEMBERS, "stg_members")
-    build_models(spark, {c: latest_valid_attempt(feed) for c, feed in feeds.items()}, state)
-    bronze = {c: bronze_lines(feed) for c, feed in feeds.items()}
+    rejected = {c: invalid_attempt_keys(feed) for c, feed in feeds.items()}  # parses every line, so once for both
+    build_models(spark, {c: latest_valid_attempt(feed, rejected[c]) for c, feed in feeds.items()}, state)
+    bronze = {c: bronze_lines(feed, rejected[c]) for c, feed in feeds.items()}
     before = build_models(spark, bronze, state).withColumnRenamed("row_count", "rows_before").checkpoint()
     after = build_models(spark, bronze, state, full_refresh=True).withColumnRenamed("row_count", "rows_after")
     return before.join(after, "table_name")
