@@ -120,7 +120,7 @@ def field_inventory(documents: DataFrame) -> DataFrame:
     """Which top-level keys the documents of each collection hold, in which JSON types and since when.
 
     A document without a field counts as ``missing`` for it. Documents are parsed once and reduced to
-    counts per load date; what is missing follows from these counts alone.
+    counts per load date, which are kept; what is missing follows from these counts alone.
     """
     kind = lambda value: F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
     fields = F.map_entries(F.transform_values(F.variant_get(F.parse_json("raw_data"), "$", "map<string,variant>"),
@@ -128,7 +128,7 @@ def field_inventory(documents: DataFrame) -> DataFrame:
     document = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit("DOCUMENT").alias("value")))
     counts = (
         documents.select("collection_name", "load_date", F.inline(F.concat(fields, document)).alias("field", "kind"))
-        .groupBy("collection_name", "load_date", "field", "kind").agg(F.count(F.lit(1)).alias("documents"))
+        .groupBy("collection_name", "load_date", "field", "kind").agg(F.count(F.lit(1)).alias("documents")).checkpoint()
     )
     json_type = (F.when(F.col("kind") == "VOID", "null").when(F.col("kind").isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"),
                                                               F.lower("kind")).otherwise("number"))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cardledger.operators.upsert import read_partitioned, upsert_columns, upsert_newer
 from cardledger.operators.versions import batch_best
 from cardledger.plans import insights, loads
@@ -75,6 +77,20 @@ def test_field_inventory(spark):
     assert loads.field_inventory(docs.limit(0)).count() == 0
 
 
+def test_field_inventory_reads_documents_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(text):
+        parsed.add(1)
+        return text
+
+    docs = spark.range(20).select(F.lit("a").alias("collection_name"), F.lit(dt.date(2026, 2, 10)).alias("load_date"),
+                                  read(F.concat(F.lit('{"k":'), "id", F.lit("}"))).alias("raw_data"))
+    assert [r["documents"] for r in loads.field_inventory(docs).collect()] == [20]
+    assert parsed.value == 20
+
+
 def test_gold_is_recomputed_in_touched_months_only(spark):
     make = lambda *rows: spark.createDataFrame(rows, "_id string, ym string, card_number string, unit_price long, quantity long")
     before = make(("a", "01", "x", 5, 1), ("b", "02", "x", 5, 1), ("c", "03", "y", 7, 1), ("d", None, "y", 7, 1), ("e", "04", "z", 1, 1))
