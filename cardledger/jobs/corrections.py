@@ -48,7 +48,9 @@ def withdraw_load(spark: SparkSession, state: PipelineState, spec: Collection, l
     bronze, wrong = read_bronze_table(spark, state.bronze, spec.name), F.col("load_date") == F.lit(load_date)
     keys = stage(bronze.where(wrong), spec).select(F.col(spec.key).alias("_k")).where("_k is not null").distinct().checkpoint()
     schema = with_origin(silver_schema(spark, spec))
-    others = stage(bronze.where(~wrong), spec, keep_lineage=True).join(keys, F.col(spec.key) == F.col("_k"), "left_semi")
+    key = next(f for f in spec.fields if f.name == spec.key).column(document("raw_data"))
+    others = bronze.where(~wrong).withColumn("_key", key).join(keys, F.col("_key") == F.col("_k"), "left_semi")
+    others = stage(others, spec, keep_lineage=True)  # only these few lines are typed in full
     others = others.withColumns({c: F.lit(None).cast(schema[c].dataType) for c in ORIGIN})
     left = newer_candidates(others, spec.key, spec.version, schema.names).select("fresh.*").checkpoint()
 
