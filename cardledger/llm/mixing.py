@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,8 +129,10 @@ def mixture(docs: DataFrame, sources: dict[str, float] | None = None, langs: dic
     targets = [shares_of(axes[0], available.sum((1, 2)), sources or {}, source_power), shares_of(axes[1], available.sum((0, 2)), langs),
                shares_of(axes[2], available.sum((0, 1)), {}, topic_power)]
     take = rake(available, targets, largest_total(available, targets) if share is None else share * available.sum())
-    chances = docs.sparkSession.createDataFrame([(*row[:3], float(take[cell])) for cell, row in zip(cells, rows)],
-                                                "source string, lang string, topic int, probability double")
+    # An Arrow table needs no Python workers, which would stay in the executors' memory.
+    chances = docs.sparkSession.createDataFrame(pa.table({
+        "source": pa.array([r["source"] for r in rows], pa.string()), "lang": pa.array([r["lang"] for r in rows], pa.string()),
+        "topic": pa.array([r["topic"] for r in rows], pa.int32()), "probability": pa.array([take[cell] for cell in cells], pa.float64())}))
     draw = F.xxhash64("doc.doc_id", "doc.text", F.lit(seed)).cast("double") / 2.0**64 + 0.5
     return (marked.join(F.broadcast(chances), ["source", "lang", "topic"])  # one row per cell
             .select("doc", "topic", "n_tokens", "probability", (draw < F.col("probability")).alias("kept")))

@@ -36,6 +36,28 @@ def test_pieces_encode_like_whole_texts(tokenizer, texts):
     ids, n = enc.encode(pa.array(texts, pa.string()))
     want = [enc.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert n.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+    assert enc.count(pa.array(texts, pa.string())).tolist() == n.tolist()
+
+
+def test_counting_remembers_more_pieces_than_encoding(tokenizer):
+    class Listening:
+        """Notes how many texts the tokenizer is asked for."""
+
+        def __init__(self, own):
+            self.own, self.asked = own, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.asked += len(texts)
+            return self.own.encode_batch_fast(texts, **options)
+
+    enc = Encoder(tokenizer, slots=1024)
+    enc.tokenizer = heard = Listening(enc.tokenizer)
+    words = [f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}q" for i in range(2000)]
+    texts = pa.array([*(" ".join(words[k:k + 100]) for k in range(0, 2000, 100)), None, ""])
+    want = [len(heard.own.encode(t or "", add_special_tokens=False).ids) for t in texts.to_pylist()]
+    assert enc.count(texts).tolist() == want and heard.asked == 2000
+    assert enc.count(texts).tolist() == want and heard.asked < 3000
+    assert enc.encode(texts)[1].tolist() == want
 
 
 def test_code_is_limited_and_reversible():
