@@ -59,6 +59,16 @@ def test_batches_of_several_loads_equal_single_loads(spark, seed):
     assert not any(files for _, _, files in os.walk(f"{root}/staging".removeprefix("file:")))
 
 
+@pytest.mark.parametrize("policy", [NEWER_WINS, LATEST_WINS])
+def test_a_first_load_is_not_matched_with_the_empty_table(spark, monkeypatch, policy):
+    monkeypatch.setattr(upsert, "_matched", None)
+    root, stamp = new_work_dir(spark, "test-merge"), dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [("a", stamp, 1, "202601", stamp, "f", 1), ("a", None, 2, "202602", stamp, "f", 2), ("b", None, 3, None, stamp, "f", 3)]
+    touched = merge_into(spark, f"{root}/t", f"{root}/s", spark.createDataFrame(rows, ROW), "id", "updated_at", COLUMNS, policy)
+    assert set(touched) == {"202601", None}
+    assert {(r["id"], r["v"], r["ym"]) for r in spark.read.parquet(f"{root}/t").collect()} == {("a", 1, "202601"), ("b", 3, None)}
+
+
 def test_incremental_null_keys_equal_a_rebuild(spark):
     root, rows = new_work_dir(spark, "test-null"), []
     for day in (1, 2):
