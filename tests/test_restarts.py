@@ -11,6 +11,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from cardledger import session
 from cardledger.jobs import build, daily, ingest, replay
 from cardledger.operators import upsert
 from cardledger.operators.upsert import LATEST_WINS, NEWER_WINS, merge_into
@@ -59,6 +60,25 @@ def test_batches_of_several_loads_equal_single_loads(spark, seed):
     assert not any(files for _, _, files in os.walk(f"{root}/staging".removeprefix("file:")))
 
 
+def test_a_large_merge_is_spread_over_more_tasks(spark, monkeypatch):
+    settings = {f"spark.sql.adaptive.{k}": "1b" for k in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")}
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    for k, v in settings.items():  # so that small partitions stay apart
+        spark.conf.set(k, v)
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 20)
+    tasks, stored = [], upsert.stored
+    monkeypatch.setattr(upsert, "stored", lambda df, path: tasks.append(df.rdd.getNumPartitions()) or stored(df, path))
+    root, stamp = new_work_dir(spark, "test-merge"), dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(f"k{i}", stamp, i, "202602", stamp, "f", i) for i in range(400)], ROW)
+    try:
+        merge_into(spark, f"{root}/t", f"{root}/s", rows, "id", "updated_at", COLUMNS, NEWER_WINS)
+    finally:
+        for k in (*settings, initial):
+            spark.conf.unset(k)
+    assert tasks[0] > 10  # the session has 4 shuffle partitions
+    assert spark.read.parquet(f"{root}/t").count() == 400
+
+
 @pytest.mark.parametrize("policy", [NEWER_WINS, LATEST_WINS])
 def test_a_first_load_is_not_matched_with_the_empty_table(spark, monkeypatch, policy):
     monkeypatch.setattr(upsert, "_matched", None)
